@@ -46,16 +46,18 @@ def _session_readable(parsed: DataFrame) -> Column:
     return F.col("_is_object") & F.col("j.eventid").isNotNull() & F.col("timestamp").isNotNull()
 
 
-def parse_session_log(lines: DataFrame) -> DataFrame:
+def parse_session_log(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Readable decoy session lines as typed rows; repeated lines stay repeated.
 
     Columns: log_file, line_no, timestamp, eventid, session, sensor, src_ip,
     src_port, dst_ip, dst_port, protocol, version, username, password, input,
-    url, shasum, duration. Absent fields are null here; callers choose defaults.
+    url, shasum, duration, and the raw ``line`` when ``keep_line``. Absent
+    fields are null here; callers choose defaults.
     """
     parsed = _session_parsed(lines)
     return parsed.where(_session_readable(parsed)).select(
         "log_file", "line_no", "timestamp",
+        *(["line"] if keep_line else []),
         F.col("j.eventid").alias("eventid"),
         F.col("j.session").alias("session"),
         F.col("j.sensor").alias("sensor"),
