@@ -360,20 +360,15 @@ def suppress(alerts: DataFrame, suppressions: DataFrame) -> DataFrame:
     return alerts.join(supp, cond, "left_anti")
 
 
-def detect(traffic: DataFrame, rules: list[Rule], suppressions: DataFrame | None, key: str) -> DataFrame:
-    """Alerts of the enabled ``rules`` over ``traffic``.
-
-    One row per alert: record_id, timestamp, source_ip_anon, dest_ip,
-    dest_port, protocol, signature_id, revision, signature, category,
-    technique, priority, exploit, window_start and position (null for rules
-    without a rate clause). Rate-limited rules count matches per source in
-    anchored windows; suppression applies after counting.
-    """
+def rule_hits(traffic: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Matches of the enabled ``rules`` with each rule's labels and rate clause."""
     enabled = [r for r in rules if r.enabled]
-    spark = traffic.sparkSession
-    meta = F.broadcast(rule_table(spark, enabled))  # one row per rule: a fixed, small table
-    # Matches are few next to traffic; store them once so the rule scan runs once.
-    hits = materialize(match_rules(traffic, enabled).join(meta, "signature_id"))
+    meta = F.broadcast(rule_table(traffic.sparkSession, enabled))  # one row per rule: fixed and small
+    return match_rules(traffic, enabled).join(meta, "signature_id")
+
+
+def alerts_from_hits(hits: DataFrame, suppressions: DataFrame | None, key: str) -> DataFrame:
+    """Rate windows, suppression and pseudonyms applied to rule matches."""
     limited = hits.where(F.col("rate").isNotNull())
     plain = hits.where(F.col("rate").isNull()).withColumns({
         "window_start": F.lit(None).cast("timestamp"), "position": F.lit(None).cast("int"),
@@ -391,3 +386,17 @@ def detect(traffic: DataFrame, rules: list[Rule], suppressions: DataFrame | None
         "signature_id", "revision", "signature", "category", "technique", "priority", "exploit",
         "window_start", "position",
     )
+
+
+def detect(traffic: DataFrame, rules: list[Rule], suppressions: DataFrame | None, key: str) -> DataFrame:
+    """Alerts of the enabled ``rules`` over ``traffic``.
+
+    One row per alert: record_id, timestamp, source_ip_anon, dest_ip,
+    dest_port, protocol, signature_id, revision, signature, category,
+    technique, priority, exploit, window_start and position (null for rules
+    without a rate clause). Rate-limited rules count matches per source in
+    anchored windows; suppression applies after counting.
+    """
+    # Matches are few next to traffic; store them once so the rule scan runs once.
+    hits = materialize(rule_hits(traffic, rules))
+    return alerts_from_hits(hits, suppressions, key)
