@@ -126,3 +126,10 @@ def match_known_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local decoy addresses seen in established TCP connections, per host and day."""
     return B.known_hosts(_conns(spark, data_dir))
+
+
+def identify_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attacking sources grouped into campaigns by shared downloads and command scripts."""
+    from lurelake.operators.campaigns import identify_campaigns as group_sources
+
+    return group_sources(table(spark, data_dir, "attack_events"))

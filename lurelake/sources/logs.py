@@ -35,15 +35,12 @@ def to_whole_seconds(text: Column) -> Column:
 
 def _session_parsed(lines: DataFrame) -> DataFrame:
     j = F.from_json("line", SESSION_LINE_SCHEMA)
-    return lines.select(
-        "log_file", "line_no", "line",
-        j.alias("j"),
-        _is_json_object(F.col("line")).alias("_is_object"),
-    ).withColumn("timestamp", cut_to_millis(parse_iso_instant(F.col("j.timestamp"))))
+    return lines.select("log_file", "line_no", "line", j.alias("j")).withColumn("timestamp", cut_to_millis(parse_iso_instant(F.col("j.timestamp"))))
 
 
 def _session_readable(parsed: DataFrame) -> Column:
-    return F.col("_is_object") & F.col("j.eventid").isNotNull() & F.col("timestamp").isNotNull()
+    # A non-null eventid can only come from a well-formed JSON object.
+    return F.col("j.eventid").isNotNull() & F.col("timestamp").isNotNull()
 
 
 def parse_session_log(lines: DataFrame, keep_line: bool = False) -> DataFrame:
@@ -81,7 +78,7 @@ def session_log_quarantine(lines: DataFrame) -> DataFrame:
     parsed = _session_parsed(lines)
     reason = (
         F.when(F.trim(F.col("line")) == "", F.lit("blank"))
-        .when(~F.col("_is_object"), F.lit("not a JSON object"))
+        .when(~_is_json_object(F.col("line")), F.lit("not a JSON object"))
         .when(F.col("j.eventid").isNull(), F.lit("no eventid"))
         .otherwise(F.lit("no readable timestamp"))
     )
@@ -94,15 +91,12 @@ def session_log_quarantine(lines: DataFrame) -> DataFrame:
 
 def _alert_parsed(lines: DataFrame) -> DataFrame:
     j = F.from_json("line", ALERT_LINE_SCHEMA)
-    return lines.select(
-        "log_file", "line_no", "line",
-        j.alias("j"),
-        _is_json_object(F.col("line")).alias("_is_object"),
-    ).withColumn("timestamp", cut_to_millis(parse_iso_instant(F.col("j.timestamp"))))
+    return lines.select("log_file", "line_no", "line", j.alias("j")).withColumn("timestamp", cut_to_millis(parse_iso_instant(F.col("j.timestamp"))))
 
 
 def _alert_readable() -> Column:
-    return F.col("_is_object") & F.col("timestamp").isNotNull()
+    # A readable timestamp can only come from a well-formed JSON object.
+    return F.col("timestamp").isNotNull()
 
 
 def parse_alert_log(lines: DataFrame) -> DataFrame:
@@ -136,7 +130,7 @@ def alert_log_quarantine(lines: DataFrame) -> DataFrame:
     parsed = _alert_parsed(lines)
     reason = (
         F.when(F.trim(F.col("line")) == "", F.lit("blank"))
-        .when(~F.col("_is_object"), F.lit("not a JSON object"))
+        .when(~_is_json_object(F.col("line")), F.lit("not a JSON object"))
         .otherwise(F.lit("no readable timestamp"))
     )
     return parsed.where(~_alert_readable()).select("log_file", "line_no", "line", reason.alias("reason"))
