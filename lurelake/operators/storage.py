@@ -122,3 +122,37 @@ def rollup_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
 def write_events(df: DataFrame, path: str) -> None:
     """Append rows to an event table partitioned by ``event_date``, time-sorted in each file."""
     write_partitioned(df, path, ["timestamp"])
+
+
+def erase_subjects(spark: SparkSession, path: str, requests: DataFrame, key: str) -> list[dt.date]:
+    """Remove the rows of erasure requests from the event table at ``path``.
+
+    Only the dates that held such rows are rewritten (staged first, then
+    swapped in by dynamic partition overwrite). Returns those dates. Running it
+    again finds nothing to erase and rewrites nothing.
+    """
+    from lurelake.operators.privacy import erased_dates, subject_erase
+
+    events = spark.read.parquet(path)
+    dates = [r[0] for r in erased_dates(requests, events, key).collect()]  # at most one row per day
+    if dates:
+        touched = events.where(F.col("event_date").isin(dates))
+        rewrite_partitions(subject_erase(requests, touched, key), path, ["timestamp"])
+    return dates
+
+
+def enforce_retention(spark: SparkSession, path: str, as_of: dt.datetime, days: int) -> list[dt.date]:
+    """Rewrite the boundary date of the event table at ``path`` without expired rows.
+
+    Returns the dates that expired entirely; readers already skip them through
+    the retention filter, and the table's owner drops their folders.
+    """
+    from lurelake.operators.privacy import apply_retention
+
+    events = spark.read.parquet(path)
+    cutoff = as_of - dt.timedelta(days=days)
+    boundary = events.where(F.col("event_date") == F.lit(cutoff.date()))
+    if not boundary.isEmpty():
+        rewrite_partitions(apply_retention(boundary, as_of, days), path, ["timestamp"])
+    expired = events.where(F.col("event_date") < F.lit(cutoff.date())).select("event_date").distinct()
+    return sorted(r[0] for r in expired.collect())  # at most one row per day
