@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL on DuckDB."""
+"""Every job with an equivalent SQL statement returns the same rows as that SQL on DuckDB."""
 
 import datetime as dt
 import math
@@ -51,7 +51,7 @@ def duck(data_root):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, duck, data_root, folder, name):
+def test_job_equals_equivalent_sql(spark, duck, data_root, folder, name):
     root = f"{data_root}/{folder}"
     for t in TABLES:
         duck.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
