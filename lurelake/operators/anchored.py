@@ -106,18 +106,23 @@ def anchored_windows(
     time_col: str,
     order_cols: list[str],
     period_seconds: Column | int,
+    input_is_stored: bool = False,
 ) -> DataFrame:
     """Add ``window_start`` (timestamp) and ``position`` (1-based int) per anchored window.
 
     ``keys`` name the grouping columns (for example signature and source),
     ``time_col`` the event time, ``order_cols`` the tie-breaks among equal times,
     and ``period_seconds`` the window length (a constant or a per-row column).
+    ``input_is_stored`` says ``df`` is already a cheap scan of stored rows, so
+    it is not checkpointed again.
     """
     if not isinstance(period_seconds, Column):
         period_seconds = F.lit(period_seconds)
     period_us = period_seconds.cast("long") * 1_000_000
     # The segment step reads its input three times; compute it once.
-    base = materialize(df.withColumn("_t", F.unix_micros(F.col(time_col))))
+    base = df.withColumn("_t", F.unix_micros(F.col(time_col)))
+    if not input_is_stored:
+        base = materialize(base)
     seg = _segments(base, keys, order_cols, period_us)
     out_schema = T.StructType(
         [f for f in seg.schema.fields if f.name not in ("_period", "_seg")]

@@ -367,14 +367,15 @@ def rule_hits(traffic: DataFrame, rules: list[Rule]) -> DataFrame:
     return match_rules(traffic, enabled).join(meta, "signature_id")
 
 
-def alerts_from_hits(hits: DataFrame, suppressions: DataFrame | None, key: str) -> DataFrame:
+def alerts_from_hits(hits: DataFrame, suppressions: DataFrame | None, key: str,
+                     hits_are_stored: bool = False) -> DataFrame:
     """Rate windows, suppression and pseudonyms applied to rule matches."""
     limited = hits.where(F.col("rate").isNotNull())
     plain = hits.where(F.col("rate").isNull()).withColumns({
         "window_start": F.lit(None).cast("timestamp"), "position": F.lit(None).cast("int"),
     })
     counted = anchored_windows(limited, ["signature_id", "src_ip"], "timestamp", ["record_id"],
-                               F.col("rate_seconds"))
+                               F.col("rate_seconds"), input_is_stored=hits_are_stored)
     counted = counted.where(rate_filter(F.col("rate"), F.col("rate_count"), F.col("position")))
     alerts = plain.unionByName(counted)
     if suppressions is not None:
@@ -399,4 +400,4 @@ def detect(traffic: DataFrame, rules: list[Rule], suppressions: DataFrame | None
     """
     # Matches are few next to traffic; store them once so the rule scan runs once.
     hits = materialize(rule_hits(traffic, rules))
-    return alerts_from_hits(hits, suppressions, key)
+    return alerts_from_hits(hits, suppressions, key, hits_are_stored=True)
