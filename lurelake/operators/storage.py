@@ -137,7 +137,14 @@ def erase_subjects(spark: SparkSession, path: str, requests: DataFrame, key: str
     dates = [r[0] for r in erased_dates(requests, events, key).collect()]  # at most one row per day
     if dates:
         touched = events.where(F.col("event_date").isin(dates))
-        rewrite_partitions(subject_erase(requests, touched, key), path, ["timestamp"])
+        kept = stage(subject_erase(requests, touched, key), "staged-rows")
+        overwrite_partitions(kept, path, ["timestamp"], "event_date")
+        # Dates left without rows: replace their files by an empty file with the schema.
+        remaining = {r[0] for r in kept.select("event_date").distinct().collect()}
+        empty = kept.drop("event_date").limit(0)
+        for day in dates:
+            if day not in remaining:
+                empty.write.mode("overwrite").parquet(f"{path}/event_date={day.isoformat()}")
     return dates
 
 

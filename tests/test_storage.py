@@ -52,3 +52,22 @@ def test_retention_rewrites_boundary_and_reports_expired(spark, sf001):
     assert rows(kept) == rows(apply_retention(events, as_of, 90))
     boundary = spark.read.parquet(path).where(F.col("event_date") == F.lit(cutoff))
     assert boundary.where(F.col("timestamp") <= F.lit(dt.datetime(2026, 3, 17))).count() == 0
+
+
+def test_erasure_empties_a_date_with_only_erased_rows(spark, tmp_path):
+    # Made-up rows for the test: one date holds only the requester's events.
+    from lurelake.functions.crypto import hmac_sha256_hex
+
+    events = spark.createDataFrame(
+        [("2026-04-01 10:00:00", "10.9.9.9"), ("2026-04-02 10:00:00", "10.9.9.9"), ("2026-04-02 11:00:00", "10.1.1.1")],
+        "ts string, ip string",
+    ).select(
+        F.to_timestamp("ts").alias("timestamp"), F.to_date(F.to_timestamp("ts")).alias("event_date"),
+        hmac_sha256_hex(F.col("ip"), PSEUDONYM_KEY).alias("source_ip_anon"),
+    )
+    path = str(tmp_path / "events")
+    write_partitioned(events, path, ["timestamp"], mode="overwrite")
+    requests = spark.createDataFrame([(1, " 10.9.9.9 ", "erase")], "request_id long, address string, request_type string")
+    storage.erase_subjects(spark, path, requests, PSEUDONYM_KEY)
+    left = spark.read.parquet(path).collect()
+    assert len(left) == 1 and str(left[0].event_date) == "2026-04-02"
