@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,11 +60,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared folder for one run of one job."""
-    path = f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new, unused folder under the shared folder for one run of one job.
+
+    Whatever writes there creates it: only Spark knows the file system of the path.
+    """
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):
@@ -77,3 +76,13 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df, purpose: str):
+    """Write ``df`` as a compressed Parquet table in the shared folder and read it back.
+
+    Like ``materialize``, for results too large for an uncompressed checkpoint.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
