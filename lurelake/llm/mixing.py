@@ -9,9 +9,8 @@ subtree can use.
 
 A leaf spends its budget in epochs. Full epochs take every text; the last one
 takes the first texts, up to the budget, of an order that depends on the seed
-and the epoch. That order is never sorted as a whole: tokens are summed for
-4096 ranges of the order, and only the range in which the budget ends is looked
-at text by text.
+and the epoch. That order is never sorted: tokens are summed for 256 parts of it,
+then for 256 parts of the part in which the budget ends, and so on.
 
 A null in a level is a node of its own. Weights may be given for values of a
 level; others weigh 1. A null text has no tokens and comes with each full epoch.
@@ -24,11 +23,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurelake.operators.enrich import bounded_broadcast
 from lurelake.session import materialize, store
 
-RANGES = 4096
-BROADCAST_LEAVES = 100_000  # a larger plan is joined by shuffle
-LARGEST = (1 << 63) - 1
+ORDER_BITS = 63
+STEP_BITS = 8
+STEPS = 5  # until a part has one text of a trillion
 
 
 def count_words(text: str) -> Column:
@@ -79,16 +79,16 @@ def allocate(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str,
     return _join(leaves, given, levels)
 
 
-def _order(seed: int) -> Column:
-    """A text's place in its leaf's order for the last epoch, a number from 0 to LARGEST."""
-    return F.xxhash64("_key", F.lit(seed), F.col("epochs")).bitwiseAND(F.lit(LARGEST))
+def _order(seed: int, epoch: str = "epochs") -> Column:
+    """A text's place in its leaf's order for the last epoch."""
+    return F.xxhash64("_key", F.lit(seed), F.col(epoch)).bitwiseAND(F.lit((1 << ORDER_BITS) - 1))
 
 
 def plan_mixture(
     texts: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget_share: float, max_epochs: int,
     seed: int,
 ) -> DataFrame:
-    """For each leaf its full ``epochs`` and ``last``, the end of the prefix that the last epoch takes.
+    """For each leaf its full ``epochs`` and ``end``, the place in the order before which the last epoch takes texts.
 
     ``texts`` has the levels, ``_key`` and ``n_tokens``.
     """
@@ -102,29 +102,27 @@ def plan_mixture(
         .withColumn("rest", F.floor(F.col("amount") - F.col("epochs") * F.col("tokens")).cast("long"))
         .select(*levels, "tokens", "amount", "epochs", "rest")
     )
-    placed = _join(texts, _small(plan), levels).withColumn("place", _order(seed))
-    width = (LARGEST >> 12) + 1
-    placed = placed.withColumn("range", F.expr(f"place div {width}L"))
-    ranges = placed.groupBy(*levels, "range").agg(F.sum("n_tokens").alias("own"), F.first("rest").alias("rest"))
-    before = F.sum("own").over(Window.partitionBy(*levels).orderBy("range")) - F.col("own")
-    ranges = ranges.withColumn("before", before)
-    cut = materialize(
-        ranges.where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("own") > F.col("rest")))
-        .select(*levels, F.col("range").alias("cut"), (F.col("rest") - F.col("before")).alias("left"))
-    )
-    near = _join(placed, _small(cut), levels).where("range = cut")
-    steps = near.groupBy(*levels, "place").agg(F.sum("n_tokens").alias("own"), F.first("left").alias("left"))
-    upto = F.sum("own").over(Window.partitionBy(*levels).orderBy("place"))
-    inside = steps.withColumn("upto", upto).where("upto <= left").groupBy(*levels).agg(F.max("place").alias("inside"))
-    # Without a cut, the whole order fits: only a leaf without tokens has none.
-    last = F.coalesce(F.col("inside"), F.col("cut") * F.lit(width) - 1, F.lit(-1))
-    ends = _join(_join(plan, cut, levels), inside, levels)
-    return materialize(ends.select(*levels, "tokens", "amount", "epochs", last.alias("last")))
-
-
-def _small(plan: DataFrame) -> DataFrame:
-    """Broadcast a plan after counting its rows; a large one is left to a shuffled join."""
-    return F.broadcast(plan) if plan.count() <= BROADCAST_LEAVES else plan
+    # Narrow down where the prefix ends: each step splits the part of the order that holds the end.
+    ends = plan.select(*levels, "epochs", F.lit(0).cast("long").alias("end"), F.col("rest").alias("left"))
+    for step in range(1, STEPS + 1):
+        bits = ORDER_BITS - STEP_BITS * step
+        near = _join(texts.where("n_tokens > 0"), bounded_broadcast(ends), levels)
+        near = near.withColumn("part", F.shiftright(_order(seed) - F.col("end"), bits))
+        sums = near.where(F.col("part").between(0, (1 << STEP_BITS) - 1)).groupBy(*levels, "part").agg(
+            F.sum("n_tokens").alias("own"), F.first("left").alias("left")
+        )
+        upto = F.sum("own").over(Window.partitionBy(*levels).orderBy("part"))
+        inside = sums.withColumn("upto", upto)
+        # The first part that doesn't fit holds the end.
+        crossed = inside.where("upto > left").groupBy(*levels).agg(
+            F.min("part").alias("part"), F.min("upto").alias("upto"), F.min_by("own", "part").alias("own")
+        )
+        skipped = F.coalesce(F.col("part"), F.lit(0)) * F.lit(1 << bits)
+        ends = materialize(_join(ends, crossed, levels).select(
+            *levels, "epochs", (F.col("end") + skipped).alias("end"),
+            (F.col("left") - F.coalesce(F.col("upto") - F.col("own"), F.lit(0))).alias("left"),
+        ))
+    return ends.select(*levels, "epochs", "end")
 
 
 def mix(
@@ -145,8 +143,6 @@ def mix(
     texts = store(keyed.select(*levels, "_key", count_words("text").alias("n_tokens")), "mix-sizes")
     plan = plan_mixture(texts, levels, weights or {}, budget_share, max_epochs, seed)
     kept = [c for c in docs.columns if (carry is None or c in carry) and c.lower() != "copies"]
-    copies = F.col("epochs") + (_order(seed) <= F.col("last")).cast("long")
-    names = {"tokens": "_tokens", "amount": "_amount"}
-    clear = keyed.drop("epochs", "last", "copies")
-    joined = _join(clear, _small(plan.withColumnsRenamed(names)), levels)
-    return joined.withColumn("copies", copies).select(*(c for c in kept if c in joined.columns), "copies")
+    plan = plan.withColumnsRenamed({"epochs": "_epochs", "end": "_end"})
+    copies = F.col("_epochs") + (_order(seed, "_epochs") < F.col("_end")).cast("long")
+    return _join(keyed, bounded_broadcast(plan), levels).select(*kept, copies.alias("copies"))

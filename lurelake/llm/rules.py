@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurelake.session import store
+from lurelake.operators.enrich import bounded_broadcast
+from lurelake.session import materialize, store
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -115,6 +116,7 @@ def apply_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     )
     judged = store(measure(docs, host).withColumn("base_failed", failed), "rule-measures")
     bad_host = F.coalesce(F.col("host_failure_rate") > MOST_HOST_FAILURES, F.lit(False))
-    return judged.join(judge_hosts(judged, host), host, "left").select(
+    hosts = bounded_broadcast(materialize(judge_hosts(judged, host)))
+    return judged.join(hosts, host, "left").select(
         "doc_id", host, *MEASURES, "base_failed", "host_failure_rate", (~F.col("base_failed") & ~bad_host).alias("kept")
     )

@@ -336,6 +336,7 @@ def test_shortages_go_to_siblings_first(spark):
 
 @pytest.mark.parametrize("epochs", [1, 4])
 def test_mixture_takes_prefixes_up_to_the_budget(spark, docs, epochs):
+    docs = docs.withColumns({"end": F.lit(1), "copies": F.lit(9)})
     mixed = mixing.mix(docs, ["lang", "source"], {"lang": {"fr": 9.0}}, 0.6, epochs)
     rows = mixed.withColumn("n", mixing.count_words("text")).collect()
     assert len(rows) == docs.count()
