@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _FACTOR = 0x9E3779B97F4A7C15
 _UPPER = slice(ord("A"), ord("Z") + 1)

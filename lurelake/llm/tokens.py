@@ -28,7 +28,7 @@ from lurelake.llm import grammar
 from lurelake.llm.scan import WHITE_SPACE, hash_spans, slices, text_bytes
 
 SHARD_TOKENS = 2_000_000
-CACHED_PIECES = 3_000_000
+CACHED_PIECES = 1_500_000
 END_ID = 0
 BASE = 50_257  # ids of the vocabulary; symbols from here on are rules
 LETTERS = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
