@@ -1,7 +1,7 @@
 """Whole texts as numpy arrays: the word scan that the text operators share.
 
 Spark hands texts to Python tasks in Arrow batches. A batch is cut into slices
-of a few megabytes, so a task's memory follows the longest text and not the
+of about a megabyte, so a task's memory follows the longest text and not the
 batch, and the words of a slice are found and hashed in a few array passes.
 """
 
@@ -90,6 +90,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = S
         for begin, end in zip(cuts, cuts[1:]):
             if end > begin:
                 yield batch.slice(begin, end - begin)
+    pa.default_memory_pool().release_unused()  # the worker process stays for other tasks
 
 
 def add_columns(
