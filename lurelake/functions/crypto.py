@@ -46,12 +46,14 @@ def hmac_sha256_hex(text: Column, key: str | Column) -> Column:
 
 
 def _column_pads(key: Column) -> tuple[Column, Column]:
-    """Padded inner and outer keys for a per-row key of at most 64 bytes.
+    """Padded inner and outer keys for a per-row key; one over 64 bytes is hashed first.
 
     Keys are zero-padded to the block size as hex text, then XORed byte-wise
     with 0x36 / 0x5C through `conv` on 8-byte chunks so the work stays in the JVM.
     """
-    key_hex = F.rpad(F.hex(F.encode(key, "UTF-8")), _BLOCK * 2, "0")
+    raw = F.encode(key, "UTF-8")
+    short = F.when(F.octet_length(raw) > _BLOCK, F.sha2(raw, 256)).otherwise(F.hex(raw))
+    key_hex = F.rpad(short, _BLOCK * 2, "0")
 
     def xor_with(byte: int) -> Column:
         mask = format(byte, "02x") * 8

@@ -1,79 +1,76 @@
-"""Campaigns: attacking sources grouped by shared behaviour.
+"""Campaigns: attacking sources grouped by behaviour that chance doesn't explain.
 
-Each source is linked to behaviour tokens: a file it downloaded (hash) and
-the exact command script of one of its sessions (hash of the session's
-commands in time order). Sources that share a token, directly or through a
-chain of other sources, form one campaign: the connected components of the
-bipartite source-token graph.
+Many credentials, commands and files are common to unrelated sources, so one
+shared trait says little. Two traits of different kinds in one session (say a
+password and a file) say more: if the traits were unrelated, a known number of
+sources would still have both. A pair that several sources share, and at least
+``LEAST_LIFT`` times as many as chance would give, links those sources. Linked
+sources form a campaign, however long the chain.
 
-Components are found by min-label propagation over the edges: every token
-takes the smallest label of its sources, every source the smallest label of
-its tokens, until nothing changes. Each round is two aggregations and two
-joins over the edge list; no pairs of sources are ever formed, so a token
-shared by very many sources costs one row per source, not a square. Rounds
-are checkpointed to keep the plan short.
+Each source links to a pair, never to the other sources, so a pair shared by
+many costs a row for each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurelake.session import materialize
+from lurelake.operators.components import connected_components
+from lurelake.session import store
 
-MAX_ROUNDS = 30
+TRAITS = ["credentials", "commands", "file_hashes"]
+LEAST_LIFT = 10.0
 
 
-def behaviour_tokens(ev: DataFrame) -> DataFrame:
-    """Edges (source_ip_anon, token) from downloads and per-session command scripts."""
-    sources = ev.where(F.col("source_ip_anon") != "")
-    downloads = sources.where(
-        (F.col("event_type") == "cowrie.session.file_download") & (F.col("file_hash") != "")
-    ).select("source_ip_anon", F.concat(F.lit("file:"), "file_hash").alias("token"))
-    commands = sources.where(
-        (F.col("event_type") == "cowrie.command.input") & (F.col("session_id") != "")
-    ).groupBy("source_ip_anon", "session_id").agg(
-        F.sort_array(F.collect_list(F.struct("timestamp", "payload"))).alias("_cmds")
-    ).select(
-        "source_ip_anon",
-        F.concat(F.lit("script:"), F.sha2(F.array_join(F.col("_cmds.payload"), "\n"), 256)).alias("token"),
-    )
-    return downloads.unionByName(commands).distinct()
+def _marked(kind: str) -> Column:
+    """A list of values with their kind, so that equal strings of two kinds stay apart."""
+    return F.transform(kind, lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Component label (smallest source in it) of every source in a bipartite edge list."""
-    labels = edges.select("source_ip_anon").distinct().withColumn("label", F.col("source_ip_anon"))
-    labels = materialize(labels)
-    for _ in range(max_rounds):
-        token_label = edges.join(labels, "source_ip_anon").groupBy("token").agg(F.min("label").alias("tl"))
-        proposed = edges.join(token_label, "token").groupBy("source_ip_anon").agg(F.min("tl").alias("nl"))
-        updated = materialize(
-            labels.join(proposed, "source_ip_anon", "left").select(
-                "source_ip_anon", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                (F.col("nl") < F.col("label")).alias("_changed"),
-            )
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+def shared_pairs(sessions: DataFrame, least_lift: float = LEAST_LIFT) -> DataFrame:
+    """``source_ip_anon`` and ``pair`` for each pair of traits that links the source to another."""
+    traits = store(sessions.where("source_ip_anon <> ''").select(
+        "attempt_id", "source_ip_anon",
+        *(F.array_distinct(F.coalesce(t, F.array().cast("array<string>"))).alias(t) for t in TRAITS),
+    ), "campaign-traits")
+    single = traits.select("source_ip_anon", F.explode(F.concat(*map(_marked, TRAITS))).alias("trait")).distinct()
+    spread = single.groupBy("trait").agg(F.count(F.lit(1)).alias("n"))
+    sources = traits.select("source_ip_anon").distinct().count()
+    found = None
+    for first, second in combinations(TRAITS, 2):
+        pairs = traits.select("source_ip_anon", F.explode(_marked(first)).alias("a"), second).select(
+            "source_ip_anon", "a", F.explode(_marked(second)).alias("b")
+        ).distinct()
+        found = pairs if found is None else found.unionByName(pairs)
+    together = found.groupBy("a", "b").agg(F.count(F.lit(1)).alias("both")).where("both > 1")
+    chance = F.col("n_a") * F.col("n_b") / F.lit(max(sources, 1))
+    telling = (
+        together.join(spread.select(F.col("trait").alias("a"), F.col("n").alias("n_a")), "a")
+        .join(spread.select(F.col("trait").alias("b"), F.col("n").alias("n_b")), "b")
+        .where(F.col("both") >= least_lift * chance).select("a", "b")
+    )
+    return found.join(telling, ["a", "b"]).select("source_ip_anon", F.sha2(F.to_json(F.struct("a", "b")), 256).alias("pair"))
 
 
-def identify_campaigns(ev: DataFrame) -> DataFrame:
-    """One row per linked source: campaign id, campaign size, tokens, and activity span."""
-    edges = materialize(behaviour_tokens(ev))
-    labels = connected_components(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("campaign_sources"))
-    tokens = edges.groupBy("source_ip_anon").agg(F.count(F.lit(1)).alias("tokens"))
-    activity = ev.groupBy("source_ip_anon").agg(
-        F.count(F.lit(1)).alias("events"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+def identify_campaigns(sessions: DataFrame, least_lift: float = LEAST_LIFT) -> DataFrame:
+    """One row per source in a campaign: its id and size, and the source's own pairs, sessions and activity.
+
+    ``sessions`` has attempt_id, source_ip_anon, started_at and the traits as lists of strings.
+    """
+    pairs = store(shared_pairs(sessions, least_lift), "campaign-pairs")
+    # Sources and pairs are nodes of one graph; the marks keep them apart and sources first.
+    edges = pairs.select(F.concat(F.lit("1:"), "source_ip_anon").alias("source"), F.concat(F.lit("2:"), "pair").alias("pair"))
+    members = connected_components(edges, "source", "pair").where(F.col("node").startswith("1:")).select(
+        F.substring("node", 3, 128).alias("source_ip_anon"), F.substring(F.sha2("component", 256), 1, 16).alias("campaign_id")
+    )
+    sizes = members.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("campaign_sources"))
+    own = pairs.groupBy("source_ip_anon").agg(F.count(F.lit(1)).alias("shared_pairs"))
+    activity = sessions.groupBy("source_ip_anon").agg(
+        F.count(F.lit(1)).alias("sessions"), F.min("started_at").alias("first_seen"), F.max("started_at").alias("last_seen")
     )
-    return (
-        labels.join(sizes, "label").join(tokens, "source_ip_anon").join(activity, "source_ip_anon", "left")
-        .select(
-            F.substring(F.sha2(F.col("label"), 256), 1, 16).alias("campaign_id"),
-            "source_ip_anon", "campaign_sources", "tokens", "events", "first_seen", "last_seen",
-        )
+    return members.join(sizes, "campaign_id").join(own, "source_ip_anon").join(activity, "source_ip_anon").select(
+        "campaign_id", "source_ip_anon", "campaign_sources", "shared_pairs", "sessions", "first_seen", "last_seen"
     )

@@ -17,18 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelake.functions.timefmt import as_of_literal, readable_quantity
-from lurelake.operators.enrich import severity_rank
 
 LOGIN_EVENTS = ["cowrie.login.success", "cowrie.login.failed"]
 
 
-def since_filter(as_of: dt.datetime, days: int = 0, hours: int = 0) -> Column:
-    """``timestamp >= as_of - lookback`` and the equivalent partition bound on ``event_date``."""
-    start = as_of - dt.timedelta(days=days, hours=hours)
-    cond = F.col("timestamp") >= as_of_literal(start)
-    return cond
-
-
 def filter_since(ev: DataFrame, as_of: dt.datetime, days: int = 0, hours: int = 0) -> DataFrame:
     """Rows of the last ``days``/``hours`` before ``as_of`` (no upper bound)."""
     start = as_of - dt.timedelta(days=days, hours=hours)
@@ -321,7 +313,3 @@ def daily_report(ev: DataFrame, as_of: dt.datetime) -> DataFrame:
                 F.format_string("%s (%d attacks)", "country_code", "_n").alias("value"))
     )
     return totals.unionByName(top)
-
-
-def severity_mean(severity: Column) -> Column:
-    return F.avg(severity_rank(severity).cast("double"))

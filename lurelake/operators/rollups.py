@@ -148,9 +148,14 @@ def partition_date(df: DataFrame, time_column: str) -> Column:
 
 # ---------------------------------------------------------------- sketches
 
+def _sketched(column: str) -> Column:
+    """A sketch ignores empty strings, which count as a value here; so no value may be empty."""
+    return F.concat(F.lit("v"), F.col(column))
+
+
 def approx_unique_sources_states(ev: DataFrame) -> DataFrame:
     """Per date: a mergeable HLL sketch of the source pseudonyms."""
-    return ev.groupBy(_date()).agg(F.hll_sketch_agg("source_ip_anon", HLL_LG_K).alias("sources_sketch"))
+    return ev.groupBy(_date()).agg(F.hll_sketch_agg(_sketched("source_ip_anon"), HLL_LG_K).alias("sources_sketch"))
 
 
 def approx_unique_sources(ev: DataFrame) -> DataFrame:
@@ -168,7 +173,7 @@ def merge_source_sketches(states: DataFrame) -> DataFrame:
 def approx_events_daily(ev: DataFrame) -> DataFrame:
     grouped = ev.groupBy(_date(), "dest_port", "country_code", "protocol", "attack_tactic").agg(
         _rows().alias("event_count"),
-        F.hll_sketch_agg("source_ip_anon", HLL_LG_K).alias("_sketch"),
+        F.hll_sketch_agg(_sketched("source_ip_anon"), HLL_LG_K).alias("_sketch"),
         F.sum("payload_size").cast("long").alias("total_payload_size"),
     )
     return grouped.select(
@@ -183,7 +188,7 @@ def attacker_daily_sketches(ev: DataFrame) -> DataFrame:
     return ev.groupBy(_date(), *ATTACKER_KEY).agg(
         _rows().alias("attack_count"),
         F.hll_sketch_agg(F.col("dest_port").cast("long"), HLL_LG_K).alias("ports_sketch"),
-        F.hll_sketch_agg("attack_technique", HLL_LG_K).alias("techniques_sketch"),
+        F.hll_sketch_agg(_sketched("attack_technique"), HLL_LG_K).alias("techniques_sketch"),
     )
 
 

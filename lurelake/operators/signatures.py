@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +28,6 @@ from lurelake.operators.enrich import bounded_broadcast
 from lurelake.operators.normalize import pseudonym
 from lurelake.session import materialize
 
-# Longest payload prefix inspected, as a sensor's stream reassembly depth.
-MAX_INSPECT_BYTES = 1 << 20
-
 # Class priorities; classes not listed get priority 3.
 CLASS_PRIORITY = {
     "attempted-admin": 1,
@@ -298,11 +297,15 @@ ALL_RULES = {r.sid: r for r in PACK_A + PACK_B}
 
 def header_test(rule: Rule) -> Column:
     """Protocol, direction, destination port, flow state and flags of a rule."""
+    side = {"E": lambda c: ~F.col(c), "H": lambda c: F.col(c)}
+    return scan_test(rule) & side[rule.src]("_src_home") & side[rule.dst]("_dst_home")
+
+
+def scan_test(rule: Rule) -> Column:
+    """The part of ``header_test`` on stored columns, for the Parquet reader to skip other traffic."""
     cond = F.col("proto") == ("udp" if rule.proto == "udp" else "tcp")
     if rule.proto in ("http", "ssh"):
         cond = cond & (F.col("app_proto") == rule.proto)
-    side = {"E": lambda c: ~F.col(c), "H": lambda c: F.col(c)}
-    cond = cond & side[rule.src]("_src_home") & side[rule.dst]("_dst_home")
     if rule.ports is not None:
         cond = cond & F.col("dest_port").isin(list(rule.ports))
     if rule.established:
@@ -334,7 +337,7 @@ def decoded(traffic: DataFrame) -> DataFrame:
     return traffic.withColumns({
         "_src_home": is_home(F.col("src_ip")),
         "_dst_home": is_home(F.col("dest_ip")),
-        "_pl": F.substring(F.decode(F.col("payload"), "ISO-8859-1"), 1, MAX_INSPECT_BYTES),
+        "_pl": F.decode(F.col("payload"), "ISO-8859-1"),
     })
 
 
@@ -343,7 +346,7 @@ def match_rules(traffic: DataFrame, rules: list[Rule]) -> DataFrame:
     matched = F.array_compact(F.array(*[
         F.when(rule_test(r), F.lit(r.sid).cast("long")) for r in rules
     ]))
-    return decoded(traffic).select(
+    return decoded(traffic.where(reduce(or_, map(scan_test, rules)))).select(
         "record_id", "timestamp", "src_ip", "dest_ip", "dest_port", "proto",
         F.explode(matched).alias("signature_id"),
     )
@@ -368,16 +371,21 @@ def rule_hits(traffic: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def alerts_from_hits(hits: DataFrame, suppressions: DataFrame | None, key: str,
-                     hits_are_stored: bool = False) -> DataFrame:
-    """Rate windows, suppression and pseudonyms applied to rule matches."""
+                     hits_are_stored: bool = False, with_rates: bool = True) -> DataFrame:
+    """Rate windows, suppression and pseudonyms applied to rule matches.
+
+    Without ``with_rates``, no rule has a rate clause and no match is counted.
+    """
     limited = hits.where(F.col("rate").isNotNull())
     plain = hits.where(F.col("rate").isNull()).withColumns({
         "window_start": F.lit(None).cast("timestamp"), "position": F.lit(None).cast("int"),
     })
-    counted = anchored_windows(limited, ["signature_id", "src_ip"], "timestamp", ["record_id"],
-                               F.col("rate_seconds"), input_is_stored=hits_are_stored)
-    counted = counted.where(rate_filter(F.col("rate"), F.col("rate_count"), F.col("position")))
-    alerts = plain.unionByName(counted)
+    alerts = plain
+    if with_rates:
+        counted = anchored_windows(limited, ["signature_id", "src_ip"], "timestamp", ["record_id"],
+                                   F.col("rate_seconds"), input_is_stored=hits_are_stored)
+        counted = counted.where(rate_filter(F.col("rate"), F.col("rate_count"), F.col("position")))
+        alerts = plain.unionByName(counted)
     if suppressions is not None:
         alerts = suppress(alerts, suppressions)
     return alerts.select(
@@ -398,6 +406,8 @@ def detect(traffic: DataFrame, rules: list[Rule], suppressions: DataFrame | None
     without a rate clause). Rate-limited rules count matches per source in
     anchored windows; suppression applies after counting.
     """
+    if not any(r.rate for r in rules if r.enabled):
+        return alerts_from_hits(rule_hits(traffic, rules), suppressions, key, with_rates=False)
     # Matches are few next to traffic; store them once so the rule scan runs once.
     hits = materialize(rule_hits(traffic, rules))
     return alerts_from_hits(hits, suppressions, key, hits_are_stored=True)

@@ -10,6 +10,7 @@ the staged rows. Partitions without changes are not touched.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,42 +125,53 @@ def write_events(df: DataFrame, path: str) -> None:
     write_partitioned(df, path, ["timestamp"])
 
 
+EVENT_TABLES = ["events", "ssh_events", "http_events", "ids_alerts", "downloaded_files"]
+
+
+def _replace_dates(kept: DataFrame, path: str, dates: list[dt.date]) -> None:
+    """Put ``kept`` in the place of all rows of ``dates``; a date without rows gets an empty file."""
+    if not dates:
+        return
+    staged = stage(kept, "staged-rows")
+    overwrite_partitions(staged, path, ["timestamp"], "event_date")
+    remaining = {r[0] for r in staged.select("event_date").distinct().collect()}  # at most one row per day
+    empty = staged.drop("event_date").limit(0)
+    for day in dates:
+        if day not in remaining:
+            empty.write.mode("overwrite").parquet(f"{path}/event_date={day.isoformat()}")
+
+
 def erase_subjects(spark: SparkSession, path: str, requests: DataFrame, key: str) -> list[dt.date]:
     """Remove the rows of erasure requests from the event table at ``path``.
 
-    Only the dates that held such rows are rewritten (staged first, then
-    swapped in by dynamic partition overwrite). Returns those dates. Running it
-    again finds nothing to erase and rewrites nothing.
+    Only the dates that held such rows are rewritten. Returns those dates.
+    Running it again finds nothing to erase and rewrites nothing.
     """
     from lurelake.operators.privacy import erased_dates, subject_erase
 
     events = spark.read.parquet(path)
     dates = [r[0] for r in erased_dates(requests, events, key).collect()]  # at most one row per day
-    if dates:
-        touched = events.where(F.col("event_date").isin(dates))
-        kept = stage(subject_erase(requests, touched, key), "staged-rows")
-        overwrite_partitions(kept, path, ["timestamp"], "event_date")
-        # Dates left without rows: replace their files by an empty file with the schema.
-        remaining = {r[0] for r in kept.select("event_date").distinct().collect()}
-        empty = kept.drop("event_date").limit(0)
-        for day in dates:
-            if day not in remaining:
-                empty.write.mode("overwrite").parquet(f"{path}/event_date={day.isoformat()}")
+    _replace_dates(subject_erase(requests, events.where(F.col("event_date").isin(dates)), key), path, dates)
     return dates
 
 
 def enforce_retention(spark: SparkSession, path: str, as_of: dt.datetime, days: int) -> list[dt.date]:
-    """Rewrite the boundary date of the event table at ``path`` without expired rows.
+    """Remove expired rows from the event table at ``path``.
 
-    Returns the dates that expired entirely; readers already skip them through
-    the retention filter, and the table's owner drops their folders.
+    Dates that expired entirely are emptied, and the boundary date is rewritten.
+    Returns the dates that held expired rows; running it again finds none.
     """
     from lurelake.operators.privacy import apply_retention
 
     events = spark.read.parquet(path)
     cutoff = as_of - dt.timedelta(days=days)
-    boundary = events.where(F.col("event_date") == F.lit(cutoff.date()))
-    if not boundary.isEmpty():
-        rewrite_partitions(apply_retention(boundary, as_of, days), path, ["timestamp"])
-    expired = events.where(F.col("event_date") < F.lit(cutoff.date())).select("event_date").distinct()
-    return sorted(r[0] for r in expired.collect())  # at most one row per day
+    old = events.where(F.col("event_date") <= F.lit(cutoff.date()))
+    expired = old.where(F.col("timestamp") <= F.lit(cutoff)).select("event_date").distinct()
+    dates = sorted(r[0] for r in expired.collect())  # at most one row per day
+    _replace_dates(apply_retention(old.where(F.col("event_date").isin(dates)), as_of, days), path, dates)
+    return dates
+
+
+def for_each_table(root: str, rewrite: Callable[[str], list[dt.date]]) -> dict[str, list[dt.date]]:
+    """Apply ``rewrite``, an erasure or retention run, to each event table below ``root``."""
+    return {name: rewrite(table_path(root, name)) for name in EVENT_TABLES}

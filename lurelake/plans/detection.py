@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lurelake.operators import behaviour as B
 from lurelake.operators import signatures as S
+from lurelake.operators import traces
+from lurelake.operators.campaigns import identify_campaigns as group_sources
 from lurelake.operators.evaluation import evaluate_rules as score_rules
 from lurelake.plans.common import PSEUDONYM_KEY, table
 from lurelake.sources import logs
@@ -129,7 +131,22 @@ def known_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identify_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attacking sources grouped into campaigns by shared downloads and command scripts."""
-    from lurelake.operators.campaigns import identify_campaigns as group_sources
+    """Attacking sources grouped into campaigns by telling pairs of credentials, commands and files."""
+    return group_sources(table(spark, data_dir, "attacker_sessions"))
 
-    return group_sources(table(spark, data_dir, "attack_events"))
+
+def find_detection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoy sessions with the IDS alerts meanwhile and the techniques that the IDS missed."""
+    return traces.find_detection_gaps(table(spark, data_dir, "attack_events"))
+
+
+def trace_attack_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source moved from tactic to tactic."""
+    return traces.trace_attack_chains(table(spark, data_dir, "attack_events"))
+
+
+def trace_botnet_infections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telnet break-ins with factory-default credentials, and what followed."""
+    sessions = logs.parse_session_log(table(spark, data_dir, "session_log"), keep_line=True)
+    known, files = table(spark, data_dir, "known_credentials"), table(spark, data_dir, "captured_files")
+    return traces.trace_botnet_infections(sessions, known, files, PSEUDONYM_KEY)

@@ -49,20 +49,6 @@ EXPORT_COLUMNS = [
     "url", "http_method",
 ]
 
-SSH_EVENTS_COLUMNS = [
-    "timestamp", "event_date", "source_ip_anon", "session_id", "event_type", "username",
-    "password_hash", "command", "success", "country_code", "dest_port",
-]
-
-IDS_ALERT_COLUMNS = [
-    "timestamp", "event_date", "source_ip_anon", "source_port", "dest_ip", "dest_port",
-    "protocol", "signature_id", "revision", "alert_signature", "alert_category",
-    "alert_severity", "severity", "mitre_technique", "mitre_tactic", "is_exploit",
-    "country_code", "asn", "payload",
-]
-
-SEVERITY_RANKS = {"info": 1, "low": 2, "medium": 3, "high": 4, "critical": 5}
-
 # Raw log tables: one row per line of a sensor's rotated file.
 RAW_LOG_SCHEMA = T.StructType([
     T.StructField("log_file", T.StringType(), False),

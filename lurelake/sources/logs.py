@@ -11,14 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lurelake.functions.timefmt import cut_to_millis, parse_iso_instant, unix_seconds_to_instant
 from lurelake.schemas import ALERT_LINE_SCHEMA, CONN_FIELDS, SESSION_LINE_SCHEMA
 
 
-def _is_json_object(line: Column) -> Column:
-    # json_object_keys is null unless the text is one well-formed JSON object.
-    return F.coalesce(F.json_object_keys(line).isNotNull(), F.lit(False))
+def _json_object(line: Column, schema: T.StructType) -> Column:
+    """The fields of a line that holds exactly one JSON object; null for any other line.
+
+    A parser stops after the first value it finds. As the only element of an
+    array, a line with anything after its object is refused.
+    """
+    elements = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when((F.size(elements) == 1) & F.ltrim(line).startswith("{"), F.get(elements, F.lit(0)))
 
 
 def to_int(text: Column) -> Column:
@@ -34,7 +40,7 @@ def to_whole_seconds(text: Column) -> Column:
 # ---------------------------------------------------------------- session log
 
 def _session_parsed(lines: DataFrame) -> DataFrame:
-    j = F.from_json("line", SESSION_LINE_SCHEMA)
+    j = _json_object(F.col("line"), SESSION_LINE_SCHEMA)
     return lines.select("log_file", "line_no", "line", j.alias("j")).withColumn("timestamp", cut_to_millis(parse_iso_instant(F.col("j.timestamp"))))
 
 
@@ -78,7 +84,7 @@ def session_log_quarantine(lines: DataFrame) -> DataFrame:
     parsed = _session_parsed(lines)
     reason = (
         F.when(F.trim(F.col("line")) == "", F.lit("blank"))
-        .when(~_is_json_object(F.col("line")), F.lit("not a JSON object"))
+        .when(F.col("j").isNull(), F.lit("not a JSON object"))
         .when(F.col("j.eventid").isNull(), F.lit("no eventid"))
         .otherwise(F.lit("no readable timestamp"))
     )
@@ -90,7 +96,7 @@ def session_log_quarantine(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ alert log
 
 def _alert_parsed(lines: DataFrame) -> DataFrame:
-    j = F.from_json("line", ALERT_LINE_SCHEMA)
+    j = _json_object(F.col("line"), ALERT_LINE_SCHEMA)
     return lines.select("log_file", "line_no", "line", j.alias("j")).withColumn("timestamp", cut_to_millis(parse_iso_instant(F.col("j.timestamp"))))
 
 
@@ -130,7 +136,7 @@ def alert_log_quarantine(lines: DataFrame) -> DataFrame:
     parsed = _alert_parsed(lines)
     reason = (
         F.when(F.trim(F.col("line")) == "", F.lit("blank"))
-        .when(~_is_json_object(F.col("line")), F.lit("not a JSON object"))
+        .when(F.col("j").isNull(), F.lit("not a JSON object"))
         .otherwise(F.lit("no readable timestamp"))
     )
     return parsed.where(~_alert_readable()).select("log_file", "line_no", "line", reason.alias("reason"))

@@ -8,7 +8,6 @@ within each file so that time filters skip row groups by their statistics.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Tables the telemetry jobs read.
 TELEMETRY_TABLES = [
@@ -33,17 +32,21 @@ def write_partitioned(
     partition_by: str = "event_date",
     mode: str = "append",
     compression_level: int = 3,
+    dynamic: bool = False,
 ) -> None:
     """Write ``df`` partitioned by a date column, rows sorted by ``sort_by`` in each file.
 
+    With ``dynamic``, an overwrite replaces only the partitions present in ``df``.
+
     Rows are clustered by the partition column first so each task writes few
-    partitions (one open file per task and date instead of one per row group),
-    and AQE sizes the shuffle.
+    partitions. Adaptive execution sizes the tasks: it splits a large date over
+    several, each with a file of its own, and joins small ones.
     """
     (
-        df.repartition(partition_by)
+        df.hint("rebalance", partition_by)
         .sortWithinPartitions(partition_by, *sort_by)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .option("compression", "zstd")
         .option("parquet.compression.codec.zstd.level", str(compression_level))
         .partitionBy(partition_by)
@@ -52,18 +55,5 @@ def write_partitioned(
 
 
 def overwrite_partitions(df: DataFrame, path: str, sort_by: list[str], partition_by: str) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_partitioned(df, path, sort_by, partition_by=partition_by, mode="overwrite")
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def with_event_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date", F.to_date("timestamp"))
+    """Replace only the partitions present in ``df``."""
+    write_partitioned(df, path, sort_by, partition_by=partition_by, mode="overwrite", dynamic=True)

@@ -40,18 +40,15 @@ def test_erasure_rewrites_only_touched_dates(spark, sf001):
     assert storage.erase_subjects(spark, path, requests, PSEUDONYM_KEY) == []
 
 
-def test_retention_rewrites_boundary_and_reports_expired(spark, sf001):
+def test_retention_leaves_no_expired_row(spark, sf001):
     path = tempfile.mkdtemp(prefix="events-") + "/attack_events"
     events = read_table(spark, sf001, "attack_events")
     write_partitioned(events, path, ["timestamp"], mode="overwrite")
     as_of = dt.datetime(2026, 6, 15)
-    expired = storage.enforce_retention(spark, path, as_of, 90)
-    cutoff = (as_of - dt.timedelta(days=90)).date()
-    assert expired and max(expired) < cutoff
-    kept = apply_retention(spark.read.parquet(path), as_of, 90)
-    assert rows(kept) == rows(apply_retention(events, as_of, 90))
-    boundary = spark.read.parquet(path).where(F.col("event_date") == F.lit(cutoff))
-    assert boundary.where(F.col("timestamp") <= F.lit(dt.datetime(2026, 3, 17))).count() == 0
+    dates = storage.enforce_retention(spark, path, as_of, 90)
+    assert len(dates) > 1 and max(dates) <= (as_of - dt.timedelta(days=90)).date()
+    assert rows(spark.read.parquet(path)) == rows(apply_retention(events, as_of, 90))
+    assert storage.enforce_retention(spark, path, as_of, 90) == []
 
 
 def test_erasure_empties_a_date_with_only_erased_rows(spark, tmp_path):
