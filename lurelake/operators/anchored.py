@@ -1,19 +1,17 @@
 """Anchored windows: per key, the first event opens ``[t0, t0 + T)``, and the first event
 at or after its end opens the next.
 
-Every window start depends on the previous one, so no window frame or
-``F.window`` expresses this. The work is split in two:
-
-1. **Segments (distributed, built-in operators).** A gap of at least ``T``
-   between consecutive events of a key always starts a new window, so the
-   event stream of a key splits into independent segments at such gaps. Gaps
-   are found with a lag over ``(key, time bucket)`` partitions plus one small
-   aggregate per bucket for the event just before each bucket; a hot key is
-   thereby spread over many buckets and tasks instead of one.
-2. **Windows inside segments (Arrow batches).** Rows are hash-partitioned by
-   ``(key, segment)``, sorted, and numbered in one ``mapInPandas`` pass that
-   carries ``(key, segment, start, position)`` across batches, so memory stays
-   constant however long a segment is.
+Every window depends on the previous one, so no window frame or ``F.window``
+expresses this. To spread a key that never pauses over many tasks, its events are
+cut into time buckets of ``BUCKET_PERIODS`` window lengths:
+
+1. Each bucket, by itself, works out when its last window ends, for every time at
+   which the window before the bucket may end. Neighbouring times soon lead to the
+   same end, so a busy bucket comes down to a few rows.
+2. These rows alone are walked through in time order, key by key. That gives the
+   time from which each bucket is free to open windows.
+3. With this time, each bucket opens its windows, and the events of each window
+   are numbered.
 """
 
 from __future__ import annotations
@@ -21,83 +19,127 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lurelake.session import materialize
 
-# Width of the time buckets used to spread a key's events over tasks.
-BUCKET_MICROS = 300 * 1_000_000
-
-
-def _segments(df: DataFrame, keys: list[str], order_cols: list[str], period_us: Column) -> DataFrame:
-    """Add ``_seg``: the time (micros) of the segment start each row belongs to."""
-    df = df.withColumn("_period", period_us).withColumn("_b", F.floor(F.col("_t") / BUCKET_MICROS))
-    bucket_keys = keys + ["_b"]
-    order = [F.col("_t")] + [F.col(c) for c in order_cols]
-
-    # Last event time of the closest earlier non-empty bucket of the same key.
-    per_bucket = df.groupBy(*bucket_keys).agg(F.max("_t").alias("_bmax"))
-    prev_max = F.lag("_bmax").over(Window.partitionBy(*keys).orderBy("_b"))
-    per_bucket = per_bucket.select(*bucket_keys, prev_max.alias("_prev_bucket_max"))
-
-    in_bucket = Window.partitionBy(*bucket_keys).orderBy(*order)
-    rows = df.join(per_bucket, bucket_keys, "left")
-    prev_t = F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_bucket_max"))
-    rows = rows.withColumn(
-        "_starts", prev_t.isNull() | ((F.col("_t") - prev_t) >= F.col("_period"))
-    ).drop("_prev_bucket_max")
-
-    # Segment start: latest start at or before the row, looking back across buckets.
-    running = F.max(F.when(F.col("_starts"), F.col("_t"))).over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    rows = rows.withColumn("_local_seg", running)
-    starts = rows.groupBy(*bucket_keys).agg(F.max(F.when(F.col("_starts"), F.col("_t"))).alias("_bstart"))
-    carried = F.max("_bstart").over(
-        Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    starts = starts.select(*bucket_keys, carried.alias("_carry"))
-    rows = rows.join(starts, bucket_keys, "left")
-    return rows.withColumn("_seg", F.coalesce("_local_seg", "_carry")).drop(
-        "_local_seg", "_carry", "_starts", "_b"
-    )
-
-
-def _number_windows(keys: list[str]):
-    """mapInPandas body: window start and position for rows sorted by (keys, _seg, time, order)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_group = None
-        start = 0
-        pos = 0
-        for pdf in batches:
-            if pdf.empty:
+BUCKET_PERIODS = 16
+LONG_AGO = -(2**62)  # microseconds; before any event
+
+
+def _runs(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The number, from 0, of each row's run of equal key and bucket."""
+    key = rows["_key"]
+    key = (key.combine_chunks() if isinstance(key, pa.ChunkedArray) else key).dictionary_encode().indices.to_numpy()
+    bucket = rows["_bucket"].to_numpy()
+    return np.cumsum(np.r_[False, (key[1:] != key[:-1]) | (bucket[1:] != bucket[:-1])])
+
+
+def _place(rows: pa.RecordBatch | pa.Table, at: int) -> tuple[str, int]:
+    return rows["_key"][at].as_py(), rows["_bucket"][at].as_py()
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only between runs."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        run = _runs(batch)
+        cut = int(np.searchsorted(run, run[-1]))
+        if held and (cut or _place(held[-1], -1) != _place(batch, 0)):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _followers(run: np.ndarray, since: np.ndarray, period: np.ndarray) -> np.ndarray:
+    """Index of the first event a period or more after each event; that of the next run if there is none."""
+    line = run * (2 * BUCKET_PERIODS * period.max()) + since  # all runs on one line, far apart
+    return np.searchsorted(line, line + period)
+
+
+def _summarise_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (until, end): if the window before the bucket ends by ``until``, the bucket's last one ends at ``end``."""
+    for rows in _whole_runs(batches):
+        run, time, period = _runs(rows), rows["_t"].to_numpy(), rows["_period"].to_numpy()
+        since = time - rows["_bucket"].to_numpy() * period * BUCKET_PERIODS
+        following, last = _followers(run, since, period), np.arange(len(run))
+        inside = np.r_[run, -1][following] == run
+        last[inside] = following[inside]
+        while (last[last] != last).any():
+            last = last[last]
+        end = time[last] + period
+        # The window before ends less than a period into the bucket.
+        needed = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (since[:-1] < period[:-1])])
+        same = (run[needed[1:]] == run[needed[:-1]]) & (end[needed[1:]] == end[needed[:-1]])
+        chosen = needed[np.r_[~same, True]]
+        found = rows.select(["_key", "_bucket"]).take(pa.array(chosen))
+        found = found.append_column("_until", pa.array(time[chosen])).append_column("_end", pa.array(end[chosen]))
+        yield from found.to_batches()
+
+
+def _walk_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The time from which each bucket is free to open windows, from its summary and those before it."""
+    place, free, moved = (None, None), LONG_AGO, False
+    for batch in batches:
+        found = []
+        for key, bucket, until, end in zip(*(column.to_pylist() for column in batch.columns)):
+            if (key, bucket) != place:
+                free = free if key == place[0] else LONG_AGO
+                place, moved = (key, bucket), False
+                found.append((key, bucket, free))
+            if not moved and until >= free:
+                free, moved = end, True
+        columns = list(zip(*found)) or [(), (), ()]
+        types = (pa.string(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, types)], names=["_key", "_bucket", "_free"]
+        )
+
+
+def _open_windows(names: list[str]):
+    """Adds ``_start``, the start of each event's window; a run begins with the row that holds its ``_free``."""
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, free_next = None, LONG_AGO
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            run = _runs(batch)
+            given = batch["_free"].fill_null(LONG_AGO).to_numpy()[np.searchsorted(run, np.arange(run[-1] + 1))]
+            if _place(batch, 0) == place:
+                given[0] = free_next
+            place, free_next = _place(batch, -1), int(given[-1])
+            events = batch.filter(batch["_free"].is_null())
+            if not events.num_rows:
                 continue
-            t = pdf["_t"].to_numpy(dtype=np.int64).tolist()
-            period = pdf["_period"].to_numpy(dtype=np.int64).tolist()
-            group_cols = [pdf[k].tolist() for k in keys] + [pdf["_seg"].tolist()]
-            groups = list(zip(*group_cols))
-            starts = [0] * len(t)
-            positions = [0] * len(t)
-            for i in range(len(t)):
-                g = groups[i]
-                if g != last_group or t[i] >= start + period[i]:
-                    last_group = g
-                    start = t[i]
-                    pos = 1
-                else:
-                    pos += 1
-                starts[i] = start
-                positions[i] = pos
-            out = pdf.drop(columns=["_period", "_seg"])
-            out["_wstart"] = np.asarray(starts, dtype=np.int64)
-            out["position"] = np.asarray(positions, dtype=np.int32)
-            yield out
-
-    return run
+            last_run = run[-1]
+            run = run[batch["_free"].is_null().to_numpy(zero_copy_only=False)]
+            free, time, period = given[run], events["_t"].to_numpy(), events["_period"].to_numpy()
+            since = time - events["_bucket"].to_numpy() * period * BUCKET_PERIODS
+            # The next event, from each one on, that the window before its bucket doesn't cover.
+            size = len(run)
+            ahead = np.minimum.accumulate(np.r_[np.where(time >= free, np.arange(size), size), size][::-1])[::-1]
+            following = ahead[_followers(run, since, period)].tolist()
+            opening, at = np.full(size, -1), int(ahead[0])
+            while at < size:
+                opening[at] = at
+                at = following[at]
+            opened = np.maximum.accumulate(opening)
+            start = np.where(opened >= np.searchsorted(run, run), time[opened], free - period)
+            if run[-1] == last_run:
+                free_next = int(max(free_next, start[-1] + period[-1]))
+            yield pa.RecordBatch.from_arrays([*(events[n] for n in names), pa.array(start)], names=[*names, "_start"])
+
+    return run_task
 
 
 def anchored_windows(
@@ -112,28 +154,39 @@ def anchored_windows(
 
     ``keys`` name the grouping columns (for example signature and source),
     ``time_col`` the event time, ``order_cols`` the tie-breaks among equal times,
-    and ``period_seconds`` the window length (a constant or a per-row column).
-    ``input_is_stored`` says ``df`` is already a cheap scan of stored rows, so
-    it is not checkpointed again.
+    and ``period_seconds`` the window length (a constant, or a column that is the
+    same in all rows of a key). Null keys are equal. Rows without a time belong to
+    no window and are left out. ``input_is_stored`` says ``df`` is already a cheap
+    scan of stored rows, so it is not checkpointed again.
     """
     if not isinstance(period_seconds, Column):
         period_seconds = F.lit(period_seconds)
-    period_us = period_seconds.cast("long") * 1_000_000
-    # The segment step reads its input three times; compute it once.
-    base = df.withColumn("_t", F.unix_micros(F.col(time_col)))
-    if not input_is_stored:
+    base = df.where(F.col(time_col).isNotNull()).withColumns({
+        "_t": F.unix_micros(F.col(time_col)),
+        "_period": period_seconds.cast("long") * 1_000_000,
+        "_key": F.to_json(F.struct(*keys)),
+    }).withColumn("_bucket", F.floor(F.col("_t") / (F.col("_period") * BUCKET_PERIODS)))
+    if not input_is_stored:  # it is read twice
         base = materialize(base)
-    seg = _segments(base, keys, order_cols, period_us)
-    out_schema = T.StructType(
-        [f for f in seg.schema.fields if f.name not in ("_period", "_seg")]
-        + [T.StructField("_wstart", T.LongType()), T.StructField("position", T.IntegerType())]
+    place = ["_key", "_bucket"]
+    summaries = (
+        base.select(*place, "_period", "_t").repartition(*place).sortWithinPartitions(*place, "_t")
+        .mapInArrow(_summarise_buckets, "_key string, _bucket long, _until long, _end long")
+    )
+    free = (
+        summaries.repartition("_key").sortWithinPartitions(*place, "_until")
+        .mapInArrow(_walk_buckets, "_key string, _bucket long, _free long")
     )
-    numbered = (
-        seg.repartition(*[F.col(k) for k in keys], F.col("_seg"))
-        .sortWithinPartitions(*keys, "_seg", "_t", *order_cols)
-        .mapInPandas(_number_windows(keys), out_schema)
+    rows = base.unionByName(free.withColumn("_t", F.lit(LONG_AGO)), allowMissingColumns=True)
+    names = [*df.columns, "_t", "_key"]
+    opened = (
+        rows.repartition(*place).sortWithinPartitions(*place, "_t")
+        .mapInArrow(_open_windows(names), T.StructType([rows.schema[n] for n in names]).add("_start", "long"))
     )
-    return numbered.withColumn("window_start", F.timestamp_micros("_wstart")).drop("_t", "_wstart")
+    in_window = Window.partitionBy("_key", "_start").orderBy("_t", *order_cols)
+    return opened.withColumns({
+        "window_start": F.timestamp_micros("_start"), "position": F.row_number().over(in_window),
+    }).drop("_t", "_key", "_start")
 
 
 RATE_MODES = ("threshold", "limit", "both", "detection_filter")

@@ -151,3 +151,24 @@ def test_anchored_windows_match_a_loop_on_random_times(spark):
     want = anchored(rows, 60_000_000)
     expect = {r[2]: (s + base, p) for r, (s, p) in want.items()}
     assert {r[0]: (r[2], r[1]) for r in got} == expect
+
+
+def test_busy_keys_are_windowed_in_pieces_like_a_loop(spark):
+    """Keys that never pause span many time buckets, and small batches cut buckets anywhere."""
+    rng = random.Random(11)
+    rows = []
+    for key, longest, events in (("steady", 900_000, 6_000), ("busy", 40_000, 6_000), (None, 3_000_000, 800), ("rare", 10**9, 50)):
+        t = 1_700_000_000_000_000
+        for _ in range(events):
+            t += rng.choice([0, 1, rng.randrange(longest)])
+            rows.append((key, t, len(rows)))
+    df = spark.createDataFrame([(k or "", t, r, k is None) for k, t, r in rows], "k string, t long, rid long, gone boolean")
+    df = df.select(F.when(~F.col("gone"), F.col("k")).alias("k"), F.timestamp_micros("t").alias("ts"), "rid")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        got = anchored_windows(df.repartition(5), ["k"], "ts", ["rid"], 5)
+        got = {r[0]: (r[2], r[1]) for r in got.select("rid", "position", F.unix_micros("window_start")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = anchored([(k or "", t, r) for k, t, r in rows], 5_000_000)
+    assert got == {row[2]: place for row, place in want.items()}
