@@ -221,21 +221,31 @@ def session_ports(parsed: DataFrame) -> DataFrame:
 
 
 def to_ssh_events(parsed: DataFrame, geo: DataFrame, key: str) -> DataFrame:
-    """Session detail rows (login, command, download, disconnect) with ports filled per session.
+    """Session detail rows (login, command, download, disconnect) with ports filled per session."""
+    return fill_session_ports(to_session_details(parsed, geo, key), parsed)
 
-    A line without its own port takes the port of the earliest line of the same
-    session that has one (sensors that log the port only on connect).
+
+def fill_session_ports(details: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Give a row without its own port that of the earliest line of its session that has one.
+
+    Some sensors log the port only on connect.
     """
+    port = F.coalesce("dest_port", "_session_port", F.lit(0))
+    return details.join(session_ports(parsed), "session", "left").withColumn("dest_port", port).drop(
+        "session", "_session_port"
+    )
+
+
+def to_session_details(parsed: DataFrame, geo: DataFrame, key: str) -> DataFrame:
+    """Session detail rows with the port of their own line (or null) and the session value as logged."""
     kind = None
     for event, label in SSH_EVENT_TYPES.items():
         cond = F.col("eventid") == event
         kind = F.when(cond, F.lit(label)) if kind is None else kind.when(cond, F.lit(label))
     details = parsed.withColumn("_kind", kind).where(F.col("_kind").isNotNull())
-    ports = session_ports(parsed)
-    filled = details.join(ports, "session", "left")
-    enriched = enrich_geo(filled, F.col("src_ip"), geo)
+    enriched = enrich_geo(details, F.col("src_ip"), geo)
     return enriched.select(
-        "log_file", "line_no", "timestamp",
+        "session", "log_file", "line_no", "timestamp",
         F.to_date("timestamp").alias("event_date"),
         pseudonym(F.col("src_ip"), key).alias("source_ip_anon"),
         F.coalesce("session", F.lit("")).alias("session_id"),
@@ -246,7 +256,7 @@ def to_ssh_events(parsed: DataFrame, geo: DataFrame, key: str) -> DataFrame:
         .alias("command"),
         (F.col("eventid") == "cowrie.login.success").cast("int").alias("success"),
         "country_code",
-        F.coalesce("dst_port", "_session_port", F.lit(0)).alias("dest_port"),
+        F.col("dst_port").alias("dest_port"),
     )
 
 

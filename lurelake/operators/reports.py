@@ -227,9 +227,15 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def top_countries(ev: DataFrame, as_of: dt.datetime, k: int = 10, days: int = 7) -> DataFrame:
-    recent = filter_since(ev, as_of, days=days).where(F.col("country_code") != "")
-    return top_counts(recent, ["country_code"], k)
+def top_countries(
+    ev: DataFrame, as_of: dt.datetime, k: int = 10, days: int | None = 7, keep_unknown: bool = False
+) -> DataFrame:
+    """Countries with most events in the last ``days`` days, or of all time if that is None.
+
+    ``keep_unknown`` also ranks the events without a country, under ''.
+    """
+    rows = ev if days is None else filter_since(ev, as_of, days=days)
+    return top_counts(rows if keep_unknown else rows.where(F.col("country_code") != ""), ["country_code"], k)
 
 
 def logins(ev: DataFrame) -> DataFrame:
@@ -258,8 +264,9 @@ def latest_downloads(ev: DataFrame, as_of: dt.datetime, k: int = 50, days: int =
     ).limit(k)
 
 
-def top_ports(ev: DataFrame, k: int = 10) -> DataFrame:
-    return top_counts(ev, ["dest_port"], k)
+def top_ports(ev: DataFrame, k: int = 10, by_protocol: bool = False) -> DataFrame:
+    """The ports, or pairs of port and protocol, with most events."""
+    return top_counts(ev, ["dest_port", "protocol"] if by_protocol else ["dest_port"], k)
 
 
 def top_techniques(ev: DataFrame, k: int = 15) -> DataFrame:
@@ -274,7 +281,7 @@ def top_credentials(ev: DataFrame, known: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("attempts").desc(), F.col("username"), F.col("password_hash")]
     top = grouped.orderBy(*order).limit(k)
     defaults = known.groupBy("username", "password_hash").agg(F.min("password").alias("password"))
-    ranked = top.join(F.broadcast(defaults), ["username", "password_hash"], "left")
+    ranked = top.join(defaults, ["username", "password_hash"], "left")
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return ranked.select(
         rank.alias("rank"), "username", "password_hash", "attempts",

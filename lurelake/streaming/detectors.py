@@ -16,7 +16,9 @@ Each micro-batch therefore:
 All state is Parquet in the job's folder, so a restart resumes from the
 checkpoint and a replayed batch rewrites its own store and result folders.
 ``finish`` writes the results not yet final once the input is complete
-(the end of a replayed capture, or a planned shutdown).
+(the end of a replayed capture, or a planned shutdown). If the job is resumed
+after that, rows up to the last time seen by then count as too late, so no
+result is written a second time.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from lurelake.streaming.common import run_available, write_batch
 # Times are handled as microseconds since the epoch, independent of any time zone.
 FAR_FUTURE = 2**62
 FAR_PAST = -(2**62)
-FINAL_BATCH = 2**31 - 1
+FINAL_BATCH = 2**30  # results of a finish come under this number plus that of the last batch
 
 
 def _micros(delta: dt.timedelta) -> int:
@@ -43,18 +45,25 @@ def _at_or_after(bound: int):
     return F.unix_micros(F.col("timestamp")) >= F.lit(bound)
 
 
-def _stored(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def _stored(spark: SparkSession, state_dir: str, part: str = "store") -> DataFrame | None:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/store")
+    path = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/{part}")
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return None
-    return spark.read.parquet(f"{state_dir}/store")
+    return spark.read.parquet(f"{state_dir}/{part}")
 
 
 def _latest(stored: DataFrame | None):
     return None if stored is None else stored.agg(F.max(F.unix_micros("timestamp"))).first()[0]
 
 
+def _watermark(spark: SparkSession, state_dir: str, latest: int, lateness: dt.timedelta) -> int:
+    """The time before which every result has been written, if ``latest`` is the last time seen."""
+    closed = _stored(spark, state_dir, "closed")
+    until = FAR_PAST if closed is None else closed.agg(F.max("until")).first()[0]
+    return max(latest - _micros(lateness), until)
+
+
 def _emit(stored: DataFrame, keys: list[str], compute: Callable[[DataFrame], DataFrame],
           lo: int, hi: int, horizon: dt.timedelta, sink: str, batch_id: int) -> None:
     active = stored.where(_at_or_after(lo - _micros(horizon))).select(*keys).distinct()
@@ -84,7 +93,7 @@ def run_finalizing(
         before = _stored(spark, state_dir)
         before = None if before is None else before.where(F.col("batch_id") < batch_id)
         latest = _latest(before)
-        floor = None if latest is None else latest - _micros(lateness)
+        floor = None if latest is None else _watermark(spark, state_dir, latest, lateness)
         rows = prepare(batch)
         if floor is not None:
             rows = rows.where(_at_or_after(floor))
@@ -106,9 +115,13 @@ def finish(spark: SparkSession, state_dir: str, keys: list[str], compute, latene
     latest = _latest(stored)
     if latest is None:
         return
-    stored = stored.drop("batch_id")
-    _emit(stored, keys, compute, latest - _micros(lateness), FAR_FUTURE, horizon, f"{state_dir}/results",
-          FINAL_BATCH)
+    written = _watermark(spark, state_dir, latest, lateness)
+    if written > latest:
+        return
+    last_batch = stored.agg(F.max("batch_id")).first()[0]
+    _emit(stored.drop("batch_id"), keys, compute, written, FAR_FUTURE, horizon, f"{state_dir}/results",
+          FINAL_BATCH + last_batch)
+    write_batch(spark.range(1).select(F.lit(latest + 1).cast("long").alias("until")), f"{state_dir}/closed", last_batch)
 
 
 def results(spark: SparkSession, state_dir: str) -> DataFrame:

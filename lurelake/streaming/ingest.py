@@ -4,8 +4,10 @@ Each source is one independent stream. Every micro-batch is parsed and
 normalised exactly as the batch jobs do, and written to three idempotent
 sinks under ``out_dir``: ``rows`` (the normalised rows of that source),
 ``quarantine`` (unreadable lines) and ``events`` (the rows in the 30-column
-events form, partitioned by ``event_date``). Session batches also write
-``ssh_events``; alert batches write ``ids_alerts`` (the ``rows`` sink).
+events form, partitioned by ``event_date``). The ``rows`` of alert batches are the
+``ids_alerts`` table. Session batches also write ``session_details`` and
+``session_ports``: the lines of a session may arrive in any number of batches, so
+``read_ssh_events`` joins the two when the table is read.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from lurelake.sources import logs
 from lurelake.streaming.common import read_batches, run_available, stream_parquet, write_batch
 
 KINDS = ("session", "alert", "conn")
+PORT_COLUMNS = ["session", "timestamp", "log_file", "line_no", "dst_port"]
 
 
 def _normalise(kind: str, lines: DataFrame, geo: DataFrame, key: str) -> dict[str, DataFrame]:
@@ -28,7 +31,8 @@ def _normalise(kind: str, lines: DataFrame, geo: DataFrame, key: str) -> dict[st
             "rows": rows.select(*N.SESSION_COLUMNS),
             "quarantine": logs.session_log_quarantine(lines),
             "events": N.conform_events(rows, keep=["log_file", "line_no"]),
-            "ssh_events": N.to_ssh_events(parsed, geo, key),
+            "session_details": N.to_session_details(parsed, geo, key),
+            "session_ports": parsed.where("dst_port is not null and session is not null").select(*PORT_COLUMNS),
         }
     if kind == "alert":
         rows = N.normalize_alerts(logs.parse_alert_log(lines), geo, key)
@@ -67,9 +71,15 @@ def stream_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for sink, df in _normalise(kind, batch, geo, key).items():
-            partition = ["event_date"] if sink in ("events", "ssh_events") else None
+            partition = ["event_date"] if sink in ("events", "session_details") else None
             write_batch(df, f"{out_dir}/{sink}", batch_id, partition)
         batch.unpersist()
 
     run_available(lines, handle, checkpoint)
     return read_batches(spark, f"{out_dir}/rows")
+
+
+def read_ssh_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The session detail rows ingested so far, with ports filled from all lines of their sessions."""
+    details = read_batches(spark, f"{out_dir}/session_details")
+    return N.fill_session_ports(details, read_batches(spark, f"{out_dir}/session_ports"))

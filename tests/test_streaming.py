@@ -54,6 +54,9 @@ def test_session_stream_survives_restart_and_replay(spark, sf001):
     cols = want.columns
     assert rows(got, cols) == rows(want, cols)
     assert rows(again, cols) == rows(want, cols)
+    details = ingest.build_ssh_events(spark, sf001)
+    stored = stream_ingest.read_ssh_events(spark, f"{work}/out")
+    assert rows(stored, details.columns) == rows(details, details.columns)
     quarantined = spark.read.parquet(f"{work}/out/quarantine").count()
     assert quarantined == ingest.session_quarantine(spark, sf001).count()
 
@@ -85,3 +88,32 @@ def test_scan_stream_equals_batch_over_out_of_order_files(spark, sf001):
     cols = ["uid", "timestamp", "source_ip_anon", "conn_count", "note", "period_start"]
     assert rows(got, cols) == rows(want, cols)
     assert got.count() == got.select("uid").distinct().count()
+
+
+def test_resuming_a_finished_stream_writes_no_result_twice(spark):
+    work = tempfile.mkdtemp(prefix="finish-test-")
+    source = f"{work}/source"
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+    def arrive(name, *minutes):
+        made = spark.createDataFrame([("k", start + dt.timedelta(minutes=m), m) for m in minutes],
+                                     "k string, timestamp timestamp, minute int")
+        made.coalesce(1).write.parquet(f"{work}/{name}")
+        os.makedirs(source, exist_ok=True)
+        for f in os.listdir(f"{work}/{name}"):
+            if f.endswith(".parquet"):
+                shutil.copyfile(f"{work}/{name}/{f}", f"{source}/{name}.parquet")
+
+    def run():
+        late, horizon = dt.timedelta(minutes=10), dt.timedelta(minutes=1)
+        stream = stream_parquet(spark, source, "k string, timestamp timestamp, minute int")
+        detectors.run_finalizing(spark, stream, lambda b: b, ["k"], lambda h: h, f"{work}/state", f"{work}/ckpt",
+                                 late, horizon)
+        detectors.finish(spark, f"{work}/state", ["k"], lambda h: h, late, horizon)
+        return sorted(r.minute for r in detectors.results(spark, f"{work}/state").collect())
+
+    arrive("first", 0, 5, 20)
+    assert run() == [0, 5, 20]
+    assert run() == [0, 5, 20]
+    arrive("second", 15, 21, 40)  # minute 15 comes after its results were closed
+    assert run() == [0, 5, 20, 21, 40]
