@@ -42,9 +42,16 @@ def redact_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.redact_events(_events(spark, data_dir))
 
 
+def _saved(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as a dataset called ``name`` in a new folder and read it; nothing is written without rows."""
+    spark = rows.sparkSession
+    path = storage.write_dataset(rows, new_run_dir(spark, "datasets"), name)
+    return rows if path is None else spark.read.schema(rows.schema).parquet(path)
+
+
 def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The public research release of the events table."""
-    return P.publish_dataset(_events(spark, data_dir))
+    """The public research release of the events table, written in time order."""
+    return _saved(P.publish_dataset(_events(spark, data_dir)).orderBy("timestamp"), "release.parquet")
 
 
 def subject_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +71,13 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last seven days of events, all columns, as backed up."""
-    return P.snapshot_recent(_events(spark, data_dir), AS_OF)
+    return _saved(P.snapshot_recent(_events(spark, data_dir), AS_OF), f"events-{AS_OF.date()}.parquet")
 
 
 def export_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eighteen-column export of the first week of April, in time order."""
-    return P.export_rows(_events(spark, data_dir), EXPORT_FROM, EXPORT_TO)
+    """The eighteen-column export of the first week of April, written and returned in time order."""
+    rows = P.export_rows(_events(spark, data_dir), EXPORT_FROM, EXPORT_TO)
+    return _saved(rows, storage.export_name("attack_events", EXPORT_FROM, EXPORT_TO)).orderBy("timestamp")
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

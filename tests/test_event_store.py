@@ -1,9 +1,12 @@
 """The event store holds what the single jobs return, rejects numbers out of range, and may be loaded again."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from lurelake.operators.event_store import load_event_store
-from lurelake.plans import ingest
+from lurelake.plans import ingest, privacy
+from lurelake.session import shared_dir
 
 
 def test_stored_tables_hold_all_rows_and_a_rerun_changes_nothing(spark, sf001, tmp_path):
@@ -28,3 +31,25 @@ def test_stored_tables_hold_all_rows_and_a_rerun_changes_nothing(spark, sf001, t
     assert 0 < http.where("is_exploit = 1 and exploit_type <> ''").count() < http.count()
     again = load_event_store(spark, tables, lines, str(tmp_path)).collect()
     assert sorted(map(str, again)) == sorted(map(str, first))
+
+
+def written(spark, job, data_dir, purpose):
+    """The folder that ``job`` writes for ``purpose``, and the rows it returns."""
+    before = set(os.listdir(shared_dir(spark)))
+    rows = job(spark, data_dir).collect()
+    (new,) = [f for f in os.listdir(shared_dir(spark)) if f not in before and f.startswith(purpose)]
+    return f"{shared_dir(spark)}/{new}", rows
+
+
+def test_session_details_are_stored_as_returned(spark, sf001):
+    root, rows = written(spark, ingest.build_ssh_events, sf001, "event-store-")
+    stored = spark.read.parquet(f"{root}/ssh_events.parquet").select(*rows[0].asDict())
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows))
+
+
+def test_export_is_written_under_its_dates_in_time_order(spark, sf001):
+    root, rows = written(spark, privacy.export_date_range, sf001, "datasets-")
+    stored = spark.read.parquet(f"{root}/attack_events_2026-04-01_to_2026-04-07.parquet")
+    assert stored.count() == len(rows) > 0
+    times = [r.timestamp for r in rows]
+    assert times == sorted(times)
