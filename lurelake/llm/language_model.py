@@ -1,22 +1,20 @@
 """Scores of texts under a language model: a weighted backoff automaton.
 
-The automaton has a root state and a state for each context word. An arc of a
-context state carries the smoothed probability of a word after that context. If
-there is no arc for the next word, the failure arc leads to the root at the
-context's backoff weight, and the root knows every word of the corpus. One pass
-over a text from left to right carries the state and adds up log
-probabilities.
-
-Probabilities are discounted counts. What the discount takes from a state's
-arcs, and the mass of rare pairs, is its backoff weight; at the root it is the
-probability of the unknown word. So each state's probabilities sum to 1.
-
-The root's arcs grow with the corpus and are never in one place. Texts are
-grouped into blocks of some megabytes; each block asks for the counts of its own
-words and is scored with that part of the root. The context states are bounded:
-a context word makes up at least ``CONTEXT_SHARE`` of all tokens and a pair at
-least ``PAIR_SHARE``, so there are at most 10,000 contexts and 1,000,000 arcs,
-whatever the size of the corpus.
+The automaton has a root state and a state for each word of the corpus. An arc of
+a word's state carries the smoothed probability of a word after it, for every pair
+of neighbours in the training texts. If there is no arc for the next word, the
+failure arc leads to the root at the state's backoff weight, and the root knows
+every word. The path through a text from left to right adds up log probabilities.
+
+Probabilities are discounted counts. What the discount takes from a state's arcs
+is its backoff weight; at the root it is the probability of the unknown word. So
+each state's probabilities sum to 1.
+
+The automaton grows with the corpus and is never in one place. Texts are grouped
+into blocks of some megabytes; each block asks for the counts of its own words and
+pairs and is scored with that part of the automaton. Pairs travel packed: those of
+a block are dealt to parts by their hash, a part adds up the counts of all blocks,
+and its answer has the sums in the order in which the block asked.
 
 Tokens are lower-cased (A-Z) words between white space and an end token per
 text. A null text is empty and has the end token only.
@@ -32,25 +30,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelake.llm.scan import find_words, id_remainder, slices
-from lurelake.session import materialize, store
+from lurelake.session import store
 
 BLOCK_BYTES = 24 << 20
-CONTEXT_SHARE = 1e-4
-PAIR_SHARE = 1e-6
 BASE_WEIGHT = 0.1  # added to each count in the base score
 END = np.uint64(0)  # the end token's code
+PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Contexts(NamedTuple):
-    """The automaton's states above the root, and the corpus totals its root needs."""
+class Totals(NamedTuple):
+    """What all states share: the corpus totals and the discount."""
 
     tokens: int  # in the training texts
     distinct: int
     discount: float
-    words: np.ndarray  # codes of context words, sorted; a state is a position here
-    backoff: np.ndarray  # weight of each state's failure arc
-    arcs: np.ndarray  # state * len(words) + position of the next word, sorted
-    gain: np.ndarray  # what an arc has beside the root's probability at the backoff weight
+
+
+class Block(NamedTuple):
+    """The tokens of a block's texts as places among its distinct words and pairs."""
+
+    begin: np.ndarray  # of each text among the tokens
+    words: np.ndarray  # distinct codes, sorted
+    place: np.ndarray  # of each token in words
+    pairs: np.ndarray  # place of a word * len(words) + place of the next word, distinct and sorted
+    follows: np.ndarray  # the tokens that another token of their text precedes
+    step: np.ndarray  # the place in pairs of each of these
 
 
 def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,116 +64,126 @@ def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.code, found.first[1:], END), begin
 
 
-def positions(sorted_codes: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Where each code stands in ``sorted_codes``; -1 if it doesn't."""
-    if not len(sorted_codes):
-        return np.full(len(codes), -1)
-    at = np.minimum(np.searchsorted(sorted_codes, codes), len(sorted_codes) - 1)
-    return np.where(sorted_codes[at] == codes, at, -1)
+def read_block(block: pa.Table) -> Block:
+    """The tokens of all texts of a block; the same texts give the same words and pairs in any order."""
+    parts = [read_tokens(part["text"]) for part in slices(iter(block.combine_chunks().to_batches()))]
+    shift = np.cumsum([0, *(len(tokens) for tokens, _ in parts)])
+    begin = np.concatenate([begin + s for (_, begin), s in zip(parts, shift)])
+    words, place = np.unique(np.concatenate([tokens for tokens, _ in parts]), return_inverse=True)
+    inner = np.ones(len(place), bool)
+    inner[begin] = False
+    follows = np.flatnonzero(inner)
+    pairs, step = np.unique(place[follows - 1] * len(words) + place[follows], return_inverse=True)
+    return Block(begin, words, place, pairs, follows, step)
 
 
-def sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sum of the counts of each."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return keys[begin], np.add.reduceat(counts, begin) if len(begin) else counts
-
-
-def _batches(block: pa.Table) -> list[pa.RecordBatch]:
-    return list(slices(iter(block.combine_chunks().to_batches())))
+def _learned(block: pa.Table, read: Block) -> np.ndarray:
+    """For each token, whether it is in a training text."""
+    return np.repeat(block["learned"].to_numpy(), np.diff(np.append(read.begin, len(read.place))))
 
 
 def count_block(block: pa.Table) -> pa.Table:
     """The distinct tokens of a block with how often its training texts have them."""
-    codes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for part in _batches(block):
-        tokens, begin = read_tokens(part["text"])
-        learned = np.repeat(part["learned"].to_numpy(zero_copy_only=False), np.diff(np.append(begin, len(tokens))))
-        codes, counts = sum_by(np.concatenate([codes, tokens]), np.concatenate([counts, learned.astype(np.int64)]))
+    read = read_block(block)
+    counts = np.bincount(read.place, _learned(block, read), len(read.words)).astype(np.int64)
     number = block["block"][0].as_py()
-    return pa.table({"block": np.full(len(codes), number), "word": codes.view(np.int64), "n": counts})
+    return pa.table({"block": np.full(len(counts), number), "word": read.words.view(np.int64), "n": counts})
+
 
+def deal_pairs(read: Block, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a block's pairs in order of their parts, and where each part begins (one more at the end)."""
+    first, second = np.divmod(read.pairs, len(read.words))
+    part = ((read.words[first] * PAIR_FACTOR + read.words[second]) >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
 
-def _count_pairs(docs: DataFrame, words: np.ndarray) -> DataFrame:
-    """How often a context word stands before another in the training texts, as ``arc`` and ``n``."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
 
-    def count(batches):
-        arcs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for part in slices(batches):
-            tokens, _ = read_tokens(part["text"])
-            place = positions(shared.value, tokens)
-            known = (place[:-1] >= 0) & (place[1:] >= 0) & (tokens[:-1] != END)
-            own = place[:-1][known] * len(shared.value) + place[1:][known]
-            arcs, counts = sum_by(np.concatenate([arcs, own]), np.concatenate([counts, np.ones(len(own), np.int64)]))
-            if len(arcs) > 1 << 20:
-                yield pa.RecordBatch.from_arrays([pa.array(arcs), pa.array(counts)], names=["arc", "n"])
-                arcs, counts = arcs[:0], counts[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(arcs), pa.array(counts)], names=["arc", "n"])
+def ask_pairs(block: pa.Table, parts: int) -> pa.Table:
+    """The distinct pairs of a block, a row for each part, with how often its training texts have them."""
+    read = read_block(block)
+    counts = np.bincount(read.step, _learned(block, read)[read.follows], len(read.pairs)).astype("<u4")
+    order, cuts = deal_pairs(read, parts)
+    first, second = np.divmod(read.pairs[order], len(read.words))
+    used = np.flatnonzero(np.diff(cuts))
+    columns = {"first": read.words[first], "second": read.words[second], "counts": counts[order]}
+    return pa.table({
+        "block": np.full(len(used), block["block"][0].as_py()), "part": used,
+        **{k: pa.array([v[cuts[p] : cuts[p + 1]].tobytes() for p in used], pa.binary()) for k, v in columns.items()},
+    })
 
-    pairs = docs.where("learned").select("text").mapInArrow(count, "arc long, n long")
-    return pairs.groupBy("arc").agg(F.sum("n").alias("n"))
 
+def add_pairs(asked: pa.Table) -> pa.Table:
+    """Add up the pairs of one part over all blocks.
 
-def learn_contexts(docs: DataFrame, counts: DataFrame) -> Contexts:
-    """Build the states above the root from ``counts`` (word, n) and the pairs of frequent words."""
-    known = F.col("n") > 0
+    Each block gets the sums of its pairs in its order. Rows without a block say
+    how many different words follow a ``word`` within this part.
+    """
+    first, second, counts = (
+        np.frombuffer(b"".join(asked[name].to_pylist()), kind)
+        for name, kind in (("first", "<u8"), ("second", "<u8"), ("counts", "<u4"))
+    )
+    _, sample, which = np.unique(first * PAIR_FACTOR + second, return_index=True, return_inverse=True)
+    sums = np.bincount(which, counts).astype("<i8")
+    ends = np.cumsum([len(c.as_py()) // 4 for c in asked["counts"]])
+    words, followers = np.unique(first[sample[sums > 0]], return_counts=True)
+    answers = [sums[which[a:b]].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
+    none = len(words)
+    return pa.table({
+        "block": pa.concat_arrays([asked["block"].combine_chunks(), pa.nulls(none, pa.int64())]),
+        "part": pa.concat_arrays([asked["part"].combine_chunks(), pa.nulls(none, pa.int64())]),
+        "sums": pa.array(answers + [None] * none, pa.binary()),
+        "word": pa.concat_arrays([pa.nulls(len(asked), pa.int64()), pa.array(words.view(np.int64))]),
+        "followers": pa.concat_arrays([pa.nulls(len(asked), pa.int64()), pa.array(followers.astype(np.int64))]),
+    })
+
+
+def sum_up(counts: DataFrame) -> Totals:
+    """Corpus totals from ``counts`` (word, n)."""
     total = counts.agg(
-        F.sum("n").alias("tokens"), F.count_if(known).alias("distinct"),
+        F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct"),
         F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"),
     ).first()
-    tokens = total["tokens"] or 0
     discount = total["once"] / (total["once"] + 2 * total["twice"]) if total["twice"] else 0.5
-    frequent = counts.where((F.col("n") >= CONTEXT_SHARE * tokens) & known).toArrow()
-    order = np.argsort(frequent["word"].to_numpy().view(np.uint64))
-    words = frequent["word"].to_numpy().view(np.uint64)[order]
-    seen = frequent["n"].to_numpy()[order].astype(np.float64)
-    pairs = _count_pairs(docs, words).where(F.col("n") >= max(2, PAIR_SHARE * tokens)).toArrow().sort_by("arc")
-    arcs = pairs["arc"].to_numpy()
-    gain = (pairs["n"].to_numpy() - discount) / seen[arcs // max(len(words), 1)]
-    backoff = 1 - np.bincount(arcs // max(len(words), 1), gain, len(words))
-    return Contexts(tokens, total["distinct"], discount, words, backoff, arcs, gain)
-
-
-def walk(tokens: np.ndarray, begin: np.ndarray, root: np.ndarray, model: Contexts) -> np.ndarray:
-    """The probability of each token on the automaton's path through the texts.
+    return Totals(total["tokens"] or 0, total["distinct"], discount)
 
-    ``root`` has the tokens' probabilities at the root. The state that a token
-    leads to depends on that token alone, so all steps can be taken at once.
-    """
-    place = positions(model.words, tokens)
-    state = np.concatenate([[-1], place[:-1]])
-    state[begin] = -1  # a text begins at the root
-    failed = np.where(state >= 0, model.backoff[state], 1.0) * root if len(model.words) else root
-    arc = np.where((state >= 0) & (place >= 0), state * len(model.words) + place, -1)
-    at = positions(model.arcs, arc)
-    return failed + np.where(at >= 0, model.gain[at], 0.0) if len(model.arcs) else failed
 
+def walk(read: Block, count: np.ndarray, followers: np.ndarray, pair_count: np.ndarray, totals: Totals) -> np.ndarray:
+    """The probability of each token on the automaton's path through the texts.
 
-def score_block(block: pa.Table, vocabulary: pa.Table, model: Contexts) -> pa.Table:
-    """Score a block's texts; ``vocabulary`` has the training counts of its tokens."""
+    ``count`` and ``followers`` are those of the block's words, ``pair_count`` of
+    its pairs. The state that a token leads to depends on that token alone, so all
+    steps can be taken at once.
+    """
+    size = max(totals.tokens, 1)
+    unknown = totals.discount * totals.distinct / size if totals.tokens else 1.0
+    chance = np.where(count > 0, (count - totals.discount) / size, unknown)[read.place]
+    known = count[read.place[read.follows - 1]] > 0  # a word that no training text has leads to the root
+    at, step = read.follows[known], read.step[known]
+    before = read.place[at - 1]
+    gain = np.maximum(pair_count[step] - totals.discount, 0)
+    chance[at] = (gain + totals.discount * followers[before] * chance[at]) / count[before]
+    return chance
+
+
+def score_block(block: pa.Table, answers: pa.Table, totals: Totals, parts: int) -> pa.Table:
+    """Score a block's texts; ``answers`` has the training counts of its words and pairs."""
+    read = read_block(block)
+    vocabulary = answers.filter(answers["word"].is_valid())
     order = np.argsort(vocabulary["word"].to_numpy().view(np.uint64))
-    words = vocabulary["word"].to_numpy().view(np.uint64)[order]
-    counts = vocabulary["n"].to_numpy()[order]
-    size = max(model.tokens, 1)
-    unknown = model.discount * model.distinct / size if model.tokens else 1.0
-    results = []
-    for part in _batches(block):
-        tokens, begin = read_tokens(part["text"])
-        count = counts[positions(words, tokens)]
-        base = np.log10((count + BASE_WEIGHT) / (model.tokens + BASE_WEIGHT * (model.distinct + 1)))
-        root = np.where(count > 0, (count - model.discount) / size, unknown)
-        results.append(pa.table({
-            "doc_id": part["doc_id"],
-            "held_out": pa.array(~part["learned"].to_numpy(zero_copy_only=False)),
-            "n_tokens": np.diff(np.append(begin, len(tokens))),
-            "n_known": np.add.reduceat((count > 0).astype(np.int64), begin),
-            "train_tokens": np.full(len(begin), model.tokens),
-            "base_score": np.add.reduceat(base, begin),
-            "score": np.add.reduceat(np.log10(walk(tokens, begin, root, model)), begin),
-        }))
-    return pa.concat_tables(results)
+    count, followers = (vocabulary[name].to_numpy()[order] for name in ("n", "followers"))
+    sums = answers.filter(answers["part"].is_valid()).sort_by("part")["sums"].to_pylist()
+    pair_count = np.empty(len(read.pairs), np.int64)
+    pair_count[deal_pairs(read, parts)[0]] = np.frombuffer(b"".join(sums), "<i8")
+    base = np.log10((count + BASE_WEIGHT) / (totals.tokens + BASE_WEIGHT * (totals.distinct + 1)))
+    return pa.table({
+        "doc_id": block["doc_id"],
+        "held_out": pa.array(~block["learned"].to_numpy()),
+        "n_tokens": np.diff(np.append(read.begin, len(read.place))),
+        "n_known": np.add.reduceat((count > 0).astype(np.int64)[read.place], read.begin),
+        "train_tokens": np.full(len(read.begin), totals.tokens),
+        "base_score": np.add.reduceat(base[read.place], read.begin),
+        "score": np.add.reduceat(np.log10(walk(read, count, followers, pair_count, totals)), read.begin),
+    })
 
 
 def score_texts(docs: DataFrame, held_out_parts: int = 10) -> DataFrame:
@@ -183,18 +197,25 @@ def score_texts(docs: DataFrame, held_out_parts: int = 10) -> DataFrame:
         "doc_id", "text", (id_remainder("doc_id", held_out_parts) != 0).alias("learned")
     )
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
-    blocks = rows.withColumn("block", number)
-    asked = store(
-        blocks.groupBy("block").applyInArrow(count_block, "block long, word long, n long"), "block-words"
+    parts = size // BLOCK_BYTES + 1
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
+    words = blocks.groupBy("block").applyInArrow(count_block, "block long, word long, n long")
+    pairs = blocks.groupBy("block").applyInArrow(
+        lambda block: ask_pairs(block, parts), "block long, part long, first binary, second binary, counts binary"
+    ).groupBy("part").applyInArrow(add_pairs, "block long, part long, sums binary, word long, followers long")
+    # Written together, so that the texts are dealt to their blocks once for both.
+    seen = store(words.unionByName(pairs, allowMissingColumns=True), "block-words")
+    counts = store(seen.where("word is not null").groupBy("word").agg(
+        F.sum("n").alias("n"), F.coalesce(F.sum("followers"), F.lit(0)).alias("followers")
+    ), "word-counts")
+    totals = sum_up(counts)
+    answers = seen.where("n is not null").select("block", "word").join(counts, "word").unionByName(
+        seen.where("part is not null").select("block", "part", "sums"), allowMissingColumns=True
     )
-    counts = materialize(asked.groupBy("word").agg(F.sum("n").alias("n")))
-    model = docs.sparkSession.sparkContext.broadcast(learn_contexts(rows, counts))
-    answers = asked.select("block", "word").join(counts, "word").select("block", "word", "n")
     return (
         blocks.groupBy("block").cogroup(answers.groupBy("block"))
         .applyInArrow(
-            lambda block, vocabulary: score_block(block, vocabulary, model.value),
+            lambda block, own: score_block(block, own, totals, parts),
             f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
             "train_tokens long, base_score double, score double",
         )

@@ -223,40 +223,37 @@ def test_language_model_base_score_and_gain(spark, docs, texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_automaton_walk_equals_single_steps():
-    words = np.array([0, 5, 9], np.uint64)
-    model = language_model.Contexts(100, 9, 0.5, words, np.array([1.0, 0.4, 0.7]), np.array([4, 8]), np.array([0.3, 0.2]))
-    tokens_, begin = np.array([5, 5, 9, 7, 9, 9, 0, 5, 0], np.uint64), np.array([0, 7])
-    root = np.linspace(0.01, 0.09, 9)
-    arcs = dict(zip(model.arcs.tolist(), model.gain))
-    state, want = None, []
-    for k, word in enumerate(tokens_.tolist()):
-        state = None if k in begin else state
-        place = words.tolist().index(word) if word in words.tolist() else None
-        chance = root[k] if state is None else model.backoff[state] * root[k]
-        if state is not None and place is not None:
-            chance += arcs.get(state * 3 + place, 0)
-        want.append(chance)
-        state = place
-    assert np.allclose(language_model.walk(tokens_, begin, root, model), want)
-
-
-def test_root_and_context_probabilities_sum_to_one(spark):
-    text = "a b a b a c . " * 50
-    rows = spark.createDataFrame([(k, text) for k in range(30)], "doc_id long, text string").withColumn("learned", F.lit(True))
-    table = language_model.count_block(pa.table({"block": [0] * 30, "text": [text] * 30, "learned": [True] * 30}))
-    counts = spark.createDataFrame(list(zip(table["word"].to_pylist(), table["n"].to_pylist())), "word long, n long")
-    model = language_model.learn_contexts(rows, counts)
-    n = np.array(table["n"].to_pylist())
-    words = np.array(table["word"].to_pylist(), np.int64).view(np.uint64)
-    root = (n - model.discount) / model.tokens
-    unknown = model.discount * model.distinct / model.tokens
-    assert abs(root.sum() + unknown - 1) < 1e-9
-    for state in range(len(model.words)):
-        if model.words[state] != 0:
-            pairs = np.stack([np.full(len(words), model.words[state]), words], 1).ravel()
-            chance = language_model.walk(pairs, np.arange(0, len(pairs), 2), np.repeat(root, 2), model)[1::2]
-            assert abs(chance.sum() + model.backoff[state] * unknown - 1) < 1e-9
+def pair_model(training):
+    """Probability of a word after another (None at the beginning), by discounted counts of all pairs."""
+    count, pairs = Counter(w for t in training for w in t), Counter(p for t in training for p in zip(t, t[1:]))
+    total, sizes = sum(count.values()), Counter(count.values())
+    discount = sizes[1] / (sizes[1] + 2 * sizes[2]) if sizes[2] else 0.5
+    followers = Counter(a for a, _ in pairs)
+
+    def chance(before, word):
+        root = (count[word] - discount if count[word] else discount * len(count)) / total
+        if not count[before]:
+            return root
+        return (max(pairs[before, word] - discount, 0) + discount * followers[before] * root) / count[before]
+
+    return chance, [*count, "<unknown>"]
+
+
+@pytest.mark.parametrize("block_bytes", [24 << 20, 20_000])
+def test_language_model_knows_every_pair(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+    rng = np.random.default_rng(8)
+    # One word in ten thousand tokens, and pairs that occur once, count as well.
+    rows = [(k, " ".join(f"w{int(w)}" for w in rng.zipf(1.3, 200) % 5_000)) for k in range(300)] + [(300, None), (301, "w1 new w1")]
+    own = {k: [*words_of(t or ""), "<end>"] for k, t in rows}
+    chance, words = pair_model([t for k, t in own.items() if zlib.crc32(str(k).encode()) % 10])
+    for before in (None, "w1", words[len(words) // 2], words[-5]):
+        assert abs(sum(chance(before, w) for w in words) - 1) < 1e-9
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        want = sum(np.log10(chance(a, b)) for a, b in zip([None, *own[r.doc_id]], own[r.doc_id]))
+        assert abs(r.score - want) < 1e-6 * abs(want)
 
 
 def test_chats_read_back_what_was_said(spark, odd):
