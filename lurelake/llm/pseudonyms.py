@@ -33,19 +33,20 @@ FIELDS = [
     T.StructField("kinds", T.ArrayType(T.StringType())),
 ]
 
-PATTERN = re.compile(
-    r"""
-    (?<![A-Za-z0-9._%+-])(?P<mail>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-  | \b(?:password|passwd|token|secret|api_?key)["']?[\ \t]*[=:][\ \t]*["']?(?P<secret>[A-Za-z0-9_/+.-]{8,})
-  | (?P<iban>\b[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)
-  | (?P<date>\b(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})\b(?![./-]\d))
-  | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))
-  | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
-  | (?P<phone>(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\)\ ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .()-]{0,2}\d){7,12}(?!\d))
-  | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))
-    """,
-    re.VERBOSE,
-)
+# What each kind of value looks like, in the order in which they are tried.
+KINDS = {
+    "mail": r"(?<![A-Za-z0-9._%+-])(?P<mail>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
+    "secret": r"""\b(?i:password|passwd|token|secret|api_?key)["']?[ \t]*[=:][ \t]*["']?(?P<secret>[A-Za-z0-9_/+.-]{8,})""",
+    "iban": r"(?P<iban>\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)",
+    "date": r"(?P<date>\b(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})\b(?![./-]\d))",
+    "ip": r"(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))",
+    "ssn": r"(?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))",
+    "phone": r"(?P<phone>(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+             r"|(?<![\w+])\+\d{1,3}(?:[ .()-]{0,2}\d){7,12}(?!\d))",
+    "card": r"(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))",
+}
+PATTERN = re.compile("|".join(KINDS.values()))
+SINGLE = {kind: re.compile(pattern) for kind, pattern in KINDS.items()}
 TRIGGER = re.compile("[0-9@=:]")  # each pattern needs one of these, and none spans lines
 
 
@@ -183,19 +184,43 @@ REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
 }
 
 
-def replace_values(text: str, key: bytes) -> tuple[str, list[str]]:
-    """The text with pseudonyms, and the kind of each value that was replaced."""
-    kinds: list[str] = []
+def _replace_at(line: str, begin: int, kinds: list[str], key: bytes) -> tuple[str, int, int, str] | None:
+    """The first valid value of a match that begins at ``begin``: its kind, where it stands and its pseudonym.
+
+    A number or word beside a value can look like a part of it, so shorter
+    matches that end before a blank are tried too.
+    """
+    for kind in kinds:
+        match = SINGLE[kind].match(line, begin)
+        while match:
+            new = _cached(kind, match[kind], key)
+            if new is not None:
+                return kind, match.start(kind), match.end(kind), new
+            end, match = match.end(), None
+            while match is None and (end := line.rfind(" ", begin, end)) > begin:
+                match = SINGLE[kind].fullmatch(line, begin, end)
+    return None
+
 
-    def one(match: re.Match[str]) -> str:
-        kind = match.lastgroup or ""
-        new = _cached(kind, match[kind], key)
-        if new is None:
-            return match[0]
+def _replace_line(line: str, key: bytes, kinds: list[str]) -> str:
+    """The line with pseudonyms; adds the kind of each to ``kinds``."""
+    order, parts, done, at = list(KINDS), [], 0, 0
+    while match := PATTERN.search(line, at):
+        found = _replace_at(line, match.start(), order[order.index(match.lastgroup or "") :], key)
+        if found is None:
+            at = match.start() + 1  # a value may begin within what isn't one
+            continue
+        kind, begin, at, new = found
         kinds.append(kind)
-        return match[0][: match.start(kind) - match.start()] + new
+        parts += [line[done:begin], new]
+        done = at
+    return "".join([*parts, line[done:]])
+
 
-    lines = [PATTERN.sub(one, line) if TRIGGER.search(line) else line for line in text.split("\n")]
+def replace_values(text: str, key: bytes) -> tuple[str, list[str]]:
+    """The text with pseudonyms, and the kind of each value that was replaced."""
+    kinds: list[str] = []
+    lines = [_replace_line(line, key, kinds) if TRIGGER.search(line) else line for line in text.split("\n")]
     return "\n".join(lines), kinds
 
 

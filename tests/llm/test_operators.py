@@ -375,6 +375,18 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[51].text is None and got[52].text == "" and got[53].text == rows[-1][1]
 
 
+@pytest.mark.parametrize("text, value, kind", [  # made-up data: test numbers and invented secrets
+    ("4111 1111 1111 1111 12/27", "4111 1111 1111 1111", "card"), ("2 4111 1111 1111 1111", "4111 1111 1111 1111", "card"),
+    ("12 13 12 4111 1111 1111 1111 123", "4111 1111 1111 1111", "card"),
+    ("BE68 5390 0754 7034 EUR", "BE68 5390 0754 7034", "iban"), ("CD34 BE68 5390 0754 7034 PAID NOW", "BE68 5390 0754 7034", "iban"),
+    ("API_KEY=a1b84aa797bff9a5", "a1b84aa797bff9a5", "secret"), ("Password: Winter2020x", "Winter2020x", "secret"),
+])
+def test_neighbours_hide_no_value(text, value, kind):
+    alone = pseudonyms.replace_values(value if kind != "secret" else f"token={value}", b"k")[0].removeprefix("token=")
+    assert alone != value
+    assert pseudonyms.replace_values(text, b"k") == (text.replace(value, alone), [kind])
+
+
 def test_permutations_are_one_to_one():
     for size in (1, 2, 10, 1000):
         assert sorted(pseudonyms.permute(v, size, b"k", "t") for v in range(size)) == list(range(size))
