@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from lurelake.llm.scan import add_columns
 
+PUBLISHED = "as published by the Free Software Foundation, either version"
+
 # Sentences of public licences and notices, by identifier. A trailing "*" accepts any further words.
 SENTENCES = {
     "mit-notice": "Released under the MIT License",
@@ -35,8 +37,28 @@ SENTENCES = {
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl3-notice-2": "Licensed under the GNU General Public License, version 3 *",
     "gpl2-notice": "This work is licensed under the GNU General Public License, version 2",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it *",
-    "lgpl-grant": "This library is free software; you can redistribute it and/or modify it *",
+    # Notices begin with "This program is free software:" or another name.
+    **{
+        f"{name}-grant": f"You can redistribute it and/or modify it under the terms of {terms} *"
+        for name, terms in {
+            "gpl3": f"the GNU General Public License {PUBLISHED} 3 of the License",
+            "gpl2": f"the GNU General Public License {PUBLISHED} 2 of the License",
+            "gpl2-only": "the GNU General Public License version 2 as published by the Free Software Foundation",
+            "gpl3-only": "the GNU General Public License version 3 as published by the Free Software Foundation",
+            "gpl": "the GNU General Public License",
+            "lgpl3": f"the GNU Lesser General Public License {PUBLISHED} 3 of the License",
+            "lgpl21": f"the GNU Lesser General Public License {PUBLISHED} 2.1 of the License",
+            "lgpl2": f"the GNU Library General Public License {PUBLISHED} 2 of the License",
+            "lgpl": "the GNU Lesser General Public License",
+            "agpl3": f"the GNU Affero General Public License {PUBLISHED} 3 of the License",
+        }.items()
+    },
+    "gpl3-title": "GNU General Public License Version 3, 29 June 2007",
+    "gpl2-title": "GNU General Public License Version 2, June 1991",
+    "lgpl3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "lgpl21-title": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl2-title": "GNU Library General Public License Version 2, June 1991",
+    "agpl3-title": "GNU Affero General Public License Version 3, 19 November 2007",
     "agpl-notice": "This work is licensed under the GNU Affero General Public License, version 3",
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0",
     "cc-by-4": "Licensed under CC BY 4.0",
@@ -69,6 +91,11 @@ RULES = [
     ("GPL-3.0", ["gpl3-notice-2"]),
     ("GPL-2.0", ["gpl2-notice"]),
     ("AGPL-3.0", ["agpl-notice"]),
+    *((licence, [f"{name}-{part}"]) for part in ("title", "grant") for name, licence in {
+        "gpl3": "GPL-3.0", "gpl2": "GPL-2.0", "lgpl3": "LGPL-3.0", "lgpl21": "LGPL-2.1", "lgpl2": "LGPL-2.0", "agpl3": "AGPL-3.0",
+    }.items()),
+    ("GPL-2.0", ["gpl2-only-grant"]),
+    ("GPL-3.0", ["gpl3-only-grant"]),
     ("LGPL", ["lgpl-grant"]),
     ("GPL", ["gpl-grant"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
@@ -82,7 +109,7 @@ RULES = [
     ("Unlicense", ["unlicense"]),
 ]
 
-SENTENCE_END = re.compile(r"(?<=[.!?:])\s+|\n[ \t]*\n")
+SENTENCE_END = re.compile(r"(?<=[.!?:])\s+|(?<=software;)\s+|\n[ \t]*\n")
 VERSION = re.compile(r"(?<=\b[vV]\.)[ \t]+(?=\d)")  # no sentence ends within "v. 2.0"
 WORD = re.compile(r"[^\W_]+")
 KEY_WORDS = 3  # a sentence is looked up by its first words

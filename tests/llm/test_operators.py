@@ -406,3 +406,37 @@ def test_licences_follow_ordered_rules(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.licences for r in licences.find_licences(frame).collect()}
     assert list(got[k] for k in range(len(texts))) == list(texts.values())
+
+
+NOTICE = """    Some Tool, a tool.
+    Copyright (C) 2020  A. Author
+
+    {} is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU {}General Public License as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU {}General Public License for more details.
+"""
+
+
+@pytest.mark.parametrize("subject, kind, version, licence", [
+    ("This program", "", "3", "GPL-3.0"), ("This program", "", "2", "GPL-2.0"), ("Some Tool", "", "3", "GPL-3.0"),
+    ("This program", "Affero ", "3", "AGPL-3.0"), ("This library", "Lesser ", "2.1", "LGPL-2.1"),
+    ("This library", "Lesser ", "3", "LGPL-3.0"), ("This library", "Library ", "2", "LGPL-2.0"),
+])
+def test_full_notices_tell_licence_and_version(subject, kind, version, licence):
+    for colon, comma in ((":", ","), (";", ";")):
+        text = NOTICE.format(subject, colon, kind, comma, version, kind)
+        for form in (text, text.replace("\n", "\n# ")):
+            assert licences.match_rules(licences.find_sentences(form)) == [licence]
+
+
+def test_licence_texts_are_known_by_their_titles():
+    title = "                    GNU {}GENERAL PUBLIC LICENSE\n                       Version {}\n\n Copyright (C) Free Software Foundation"
+    for kind, version, licence in (("", "3, 29 June 2007", "GPL-3.0"), ("AFFERO ", "3, 19 November 2007", "AGPL-3.0"),
+                                   ("LESSER ", "2.1, February 1999", "LGPL-2.1"), ("", "2, June 1991", "GPL-2.0")):
+        assert licences.match_rules(licences.find_sentences(title.format(kind, version))) == [licence]
