@@ -13,6 +13,7 @@ doc_id are ordered by their text.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -35,13 +36,14 @@ LETTERS = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
 SIGNS = np.array([0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)])
 
 
-def cut_pieces(data: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cut_pieces(data: np.ndarray, begin: np.ndarray, whole: re.Pattern[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Cut texts where a byte-level tokenizer always does: before white space, and between a letter and a sign.
 
     ``data`` and ``begin`` are as ``text_bytes`` returns them. Before white space
     must stand a visible character; one beyond ASCII counts as visible unless its
     lead byte also begins a white-space character (U+0085, U+00A0, U+1680, U+2000
-    and on, U+3000). Letters are A-Z, a-z and those of Latin-1.
+    and on, U+3000). Letters are A-Z, a-z and those of Latin-1. What matches
+    ``whole`` is a piece of its own.
     """
     back = np.concatenate([np.zeros(4, np.uint8), data])
     one, two, three, four = (back[4 - k : len(back) - k] for k in (1, 2, 3, 4))
@@ -49,6 +51,9 @@ def cut_pieces(data: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndar
     visible |= (one >= 0x80) & (((two >= 0xC3) & (two < 0xE0)) | ((three >= 0xE4) & (three < 0xF0)) | (four >= 0xF0))
     letter = LETTERS[one] | ((two == 0xC3) & (one != 0x97) & (one != 0xB7))  # not the signs for times and divided by
     cut = (WHITE_SPACE[data] & visible) | (SIGNS[data] & letter)
+    for match in whole.finditer(data.tobytes()):
+        cut[match.start() : match.end()] = False
+        cut[[match.start(), match.end()]] = True
     ends = begin[1:] - 1  # the line ends that text_bytes added
     cut[begin[:-1]] = True
     cut[ends] = True
@@ -75,7 +80,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # The tokenizer gives an added token its own id wherever its name stands in a text.
+        names = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, names)) or b"(?!)")
         self.forget()
 
     def forget(self) -> None:
@@ -117,7 +124,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, an end id after each, and the number of ids up to each text's end."""
         data, begin = text_bytes(texts)
-        start, stop = cut_pieces(data, begin)
+        start, stop = cut_pieces(data, begin, self.added)
         codes = hash_spans(data, start, stop, fold_case=False)
         if len(self.codes) > CACHED_PIECES:
             self.forget()

@@ -103,7 +103,6 @@ def test_token_ids_round_trip(spark, docs, texts, tmp_path):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     tokens.write_tokens(docs, file, str(tmp_path / "ids"))
     got = sorted(tokens.read_tokens(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
     ordered = sorted(texts, key=lambda t: (t[0] is not None, t[0] or 0))
@@ -119,15 +118,18 @@ def test_token_ids_round_trip(spark, docs, texts, tmp_path):
 
 
 # Texts made up to test where pieces may be cut.
-PIECES = ["", " ", "a  b", "x    y", "é \n\n  z \t", "<|endoftext|> hi!!", "a　 b   c", "don't 's  1234", "日本 語  x",
+PIECES = ["", " ", "a  b", "x    y", "é \n\n  z \t", "<|endoftext|> hi!!", "a b<|endoftext|><|endoftext|>c <|endoftext|", "a　 b   c", "don't 's  1234", "日本 語  x",
           "🙂 🙂  b ", "\n", "a   b", "x    y", "ß. é, ×. ÷!", "\x1c \x1f a", "a\u0085 \u0085  b", "l'été' s"]
 
 
 def test_pieces_are_cut_where_the_tokenizer_cuts():
-    encoder = tokens.Encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read())
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = tokens.Encoder(open(file).read()), Tokenizer.from_file(file)
     for _ in range(2):  # the second time from memory
         ids, ends = encoder.encode(pa.array([*PIECES, None]))
-        want = [e.ids + [0] for e in encoder.tokenizer.encode_batch([*PIECES, ""], add_special_tokens=False)]
+        want = [e.ids + [0] for e in tokenizer.encode_batch([*PIECES, ""], add_special_tokens=False)]
         assert [p.tolist() for p in np.split(ids, ends[:-1])] == want
 
 
