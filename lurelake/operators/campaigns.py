@@ -3,9 +3,12 @@
 Many credentials, commands and files are common to unrelated sources, so one
 shared trait says little. Two traits of different kinds in one session (say a
 password and a file) say more: if the traits were unrelated, a known number of
-sources would still have both. A pair that several sources share, and at least
-``LEAST_LIFT`` times as many as chance would give, links those sources. Linked
-sources form a campaign, however long the chain.
+sources would still have both. A pair that several sources share links them if
+they are at least ``LEAST_LIFT`` times as many as chance would give. A large
+group can't reach that, since chance gives much of it; there a pair links if the
+traits certainly depend on each other (``LEAST_RATIO``) and, beyond chance, most
+sources of either trait have both (``LEAST_EXCESS``). Linked sources form a
+campaign, however long the chain.
 
 Each source links to a pair, never to the other sources, so a pair shared by
 many costs a row for each.
@@ -23,6 +26,8 @@ from lurelake.session import store
 
 TRAITS = ["credentials", "commands", "file_hashes"]
 LEAST_LIFT = 10.0
+LEAST_RATIO = 15.0  # log-likelihood ratio; unrelated traits reach it once in 10,000 pairs
+LEAST_EXCESS = 0.5
 
 
 def _marked(kind: str) -> Column:
@@ -30,6 +35,13 @@ def _marked(kind: str) -> Column:
     return F.transform(kind, lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value")))
 
 
+def _likelihood_ratio(both: Column, n_a: Column, n_b: Column, total: Column) -> Column:
+    """How much likelier the counts are if two traits depend on each other (twice the logarithm)."""
+    cells = [(both, n_a, n_b), (n_a - both, n_a, total - n_b), (n_b - both, total - n_a, n_b),
+             (total - n_a - n_b + both, total - n_a, total - n_b)]
+    return 2 * sum((F.when(n > 0, n * F.ln(n * total / (a * b))).otherwise(0.0) for n, a, b in cells), F.lit(0.0))
+
+
 def shared_pairs(sessions: DataFrame, least_lift: float = LEAST_LIFT) -> DataFrame:
     """``source_ip_anon`` and ``pair`` for each pair of traits that links the source to another."""
     traits = store(sessions.where("source_ip_anon <> ''").select(
@@ -46,11 +58,14 @@ def shared_pairs(sessions: DataFrame, least_lift: float = LEAST_LIFT) -> DataFra
         ).distinct()
         found = pairs if found is None else found.unionByName(pairs)
     together = found.groupBy("a", "b").agg(F.count(F.lit(1)).alias("both")).where("both > 1")
-    chance = F.col("n_a") * F.col("n_b") / F.lit(max(sources, 1))
+    both, n_a, n_b, total = F.col("both"), F.col("n_a"), F.col("n_b"), F.lit(float(max(sources, 1)))
+    chance = n_a * n_b / total
+    certain = _likelihood_ratio(both, n_a, n_b, total) >= LEAST_RATIO
+    most = both - chance >= LEAST_EXCESS * (F.greatest(n_a, n_b) - chance)
     telling = (
         together.join(spread.select(F.col("trait").alias("a"), F.col("n").alias("n_a")), "a")
         .join(spread.select(F.col("trait").alias("b"), F.col("n").alias("n_b")), "b")
-        .where(F.col("both") >= least_lift * chance).select("a", "b")
+        .where((both >= least_lift * chance) | (certain & most)).select("a", "b")
     )
     return found.join(telling, ["a", "b"]).select("source_ip_anon", F.sha2(F.to_json(F.struct("a", "b")), 256).alias("pair"))
 

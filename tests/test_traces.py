@@ -37,6 +37,20 @@ def test_two_planted_campaigns_are_found_apart(spark):
     assert {frozenset(f"kit-{kit}{k}" for k in range(5)) for kit in "ab"} == {frozenset(g) for g in groups.values()}
 
 
+def test_a_kit_of_a_third_of_all_sources_is_found(spark):
+    # Made-up sessions: one kit among sources that share only common traits, in a large and a small network.
+    pick = random.Random(4)
+    for others, members in ((200, 100), (8, 4)):
+        rows = [(f"s{k}", [f"root:{pick.randrange(9)}"], [f"cmd {pick.randrange(9)}"], ["common"]) for k in range(others)]
+        rows += [(f"kit{k}", ["kit:secret", "root:1"], ["run kit"], ["common"]) for k in range(members)]
+        frame = spark.createDataFrame(
+            [(n, *r) for n, r in enumerate(rows)],
+            "attempt_id long, source_ip_anon string, credentials array<string>, commands array<string>, file_hashes array<string>",
+        ).withColumn("started_at", F.current_timestamp())
+        got = campaigns.identify_campaigns(frame).where("campaign_sources > 2").collect()
+        assert {r.source_ip_anon for r in got} == {f"kit{k}" for k in range(members)}
+
+
 def test_no_campaign_takes_most_sources(spark, sf001):
     sessions = read_table(spark, sf001, "attacker_sessions")
     sizes = campaigns.identify_campaigns(sessions).groupBy("campaign_id").count().collect()
