@@ -8,13 +8,14 @@ without the rest. Symbols take 16 bits: ids below ``base``, then the rules.
 
 from __future__ import annotations
 
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 
 TABLE_BITS = 18
 LEAST_COUNT = 12  # a rarer pair doesn't pay for its rule
-ROUNDS = 4
+SHARED_ROUNDS = 4  # the first rounds share the free symbols; more follow while a pair is frequent and a symbol free
 
 
 class Shard(NamedTuple):
@@ -59,7 +60,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[Shard, np.nd
     last = np.zeros(len(ids), bool)
     last[ends[ends > 0] - 1] = True
     rules, room = [np.empty((0, 2), np.uint16)], (1 << 16) - base
-    for left in range(ROUNDS, 0, -1):
+    for left in chain(range(SHARED_ROUNDS, 0, -1), repeat(1)):
         taken = sum(map(len, rules))
         if len(symbols) < 2 or taken >= room:
             break

@@ -146,6 +146,13 @@ def test_grammar_decodes_any_range():
             assert (grammar.decode_range(shard, low, high) == ids[low:high]).all()
 
 
+def test_long_repeated_passages_become_one_symbol():
+    passage, copies = np.arange(256, dtype=np.uint16), 50
+    ends = np.arange(1, copies + 1) * len(passage)
+    shard, _ = grammar.compress(np.tile(passage, copies), ends, 50_257)
+    assert len(shard.symbols) == copies and (grammar.decode(shard) == np.tile(passage, copies)).all()
+
+
 def simhash_of(text):
     words = words_of(text)
     shingles = [" ".join(words[k : k + 3]) for k in range(max(len(words) - 2, 1))] if words else []
