@@ -23,13 +23,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
-
-    Rows that share an id are one document. Rows without an id stay.
-    """
-    groups = simhash.find_near_duplicates(docs, shingle_words=3, max_bits=3)
-    spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: that with the smallest id, or any if none has an id."""
+    # The keys are stored, so that they stay the same however often the rows are read.
+    rows = store(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus-rows")
+    groups = simhash.find_near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = rows.select("row_key", "doc_id").join(members, "row_key").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lurelake.llm import (
     chat, decontaminate, grammar, language_model, licences, mixing, pseudonyms, quality, rules, simhash, tokens,
 )
@@ -191,6 +192,13 @@ def test_near_duplicates_equal_all_pairs(spark, docs, texts, monkeypatch, chunk)
             assert r.component_id == groups[names[int(r.fingerprint, 16)]]
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    rows = [(1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (7, a), (7, a)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (2, b), (None, c)])
+
+
 def test_fingerprints_in_long_chains_and_dense_groups(spark):
     rng = np.random.default_rng(5)
     center = rng.integers(0, 1 << 62, 4)
