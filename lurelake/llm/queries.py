@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelake.llm import (
-    chat, decontaminate, language_model, licences, mixing, pseudonyms, quality, rules, simhash, tokens,
+    alignment, bpe, chat, decontaminate, filter_audit, language_model, licences, mixing, pseudonyms, quality, rules,
+    simhash, tokens,
 )
 from lurelake.session import new_run_dir
 
 PSEUDONYM_KEY = "corpus-pseudonym-key-01"
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 MIX_LEVELS = ["domain", "lang", "source"]
 MIX_WEIGHTS = {"domain": {"long": 2.0}, "lang": {"en": 3.0}}
 LONG_TEXT = 5_000  # characters
@@ -27,8 +30,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +89,24 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.apply_rules(read(spark, data_dir, "documents"))
 
 
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of the filters."""
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), F.col("source"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of a byte-level and a sentencepiece tokenizer are linked in each document."""
+    return alignment.measure_alignment(read(spark, data_dir, "documents"), tokenizer_file(), tokenizer_file(PIECES))
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes that they decode to."""
+    encoded = bpe.encode_texts(read(spark, data_dir, "documents"), tokenizer_file(RANKS), carry=["doc_id"])
+    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(F.array_join("ids", " "), 256)}
+    decoded = bpe.decode_ids(encoded.withColumns(digests), tokenizer_file(RANKS))
+    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def digest_chats(conversations: DataFrame) -> DataFrame:
     """Format all conversations for training and read them back."""
     return chat.digest_conversations(chat.format_conversations(conversations))
