@@ -19,9 +19,10 @@ doc_id and text are read. A task's memory follows its longest text.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -34,8 +35,9 @@ from pyspark.sql import functions as F
 from lurelake.llm.scan import slices
 from lurelake.session import store
 
-BLOCK_PAIRS = 1_500_000  # pairs of ids in a block, each counted once for a text
-REMEMBERED = 150_000  # pieces whose alignment a task keeps at a time
+BLOCK_PAIRS = 800_000  # pairs of ids in a block, each counted once for a text
+REMEMBERED = 300_000  # pieces whose alignment a task keeps at a time
+IDS = (1 << 61) - 1  # the bits of a link that hold the two ids
 BEFORE_SPACE = re.compile(r"(?<=\S) (?!\Z)")
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 BLOCKS = (
@@ -50,9 +52,7 @@ class Piece(NamedTuple):
     """The alignment of one piece of text."""
 
     groups: str  # ids of A, then of B, for each group
-    links: bytes  # the linked pairs as 64-bit numbers, A's id in the upper half
-    n_a: int
-    n_b: int
+    links: bytes  # linked pairs as 64-bit numbers: marks of a new token (A: bit 62, B: bit 61), A's id from bit 32, B's id
 
 
 def byte_spelling() -> dict[str, int]:
@@ -62,27 +62,6 @@ def byte_spelling() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
 
 
-def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[str, list[int]]:
-    """Groups and links of two lists of ids for the same bytes; ``size_a`` and ``size_b`` are their numbers of bytes."""
-    groups, links = [], []
-    at_a = at_b = from_a = from_b = 0
-    ahead = size_a[0] - size_b[0]  # how many bytes further A's token ends than B's
-    while True:
-        links.append(a[at_a] << 32 | b[at_b])
-        if not ahead:
-            groups.append(",".join(map(str, a[from_a : at_a + 1])) + "|" + ",".join(map(str, b[from_b : at_b + 1])))
-            at_a, at_b = from_a, from_b = at_a + 1, at_b + 1
-            if at_a == len(a):
-                return ";".join(groups), links
-            ahead = size_a[at_a] - size_b[at_b]
-        elif ahead > 0:
-            at_b += 1
-            ahead -= size_b[at_b]
-        else:
-            at_a += 1
-            ahead += size_a[at_a]
-
-
 class Aligner(dict):
     """Aligns texts; as a dictionary, it holds the pieces that it has seen, None for one that a tokenizer changes."""
 
@@ -91,39 +70,72 @@ class Aligner(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True
         byte = byte_spelling()
-        self.bytes_a = {i: bytes(map(byte.__getitem__, token)) for token, i in self.a.get_vocab().items()}
+        self.bytes_a = [bytes(map(byte.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
         self.bytes_b = [
             bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i)
             else self.b.id_to_piece(i).replace("\u2581", " ").encode()
             for i in range(self.b.get_piece_size())
         ]
+        self.size_a = np.array([len(self.bytes_a[i]) for i in range(len(self.bytes_a))])
+        self.size_b = np.array(list(map(len, self.bytes_b)))
+        self.names = [f"{i}{after}" for i in range(max(len(self.size_a), len(self.size_b))) for after in ",|;\n"]
 
     def learn(self, pieces: list[str]) -> None:
         """Align pieces, each with a space before it."""
-        spaced = [" " + piece for piece in pieces]
-        found = self.a.encode_batch_fast(spaced, add_special_tokens=False)
-        for piece, whole, in_a, b in zip(pieces, spaced, found, self.b.encode(pieces, num_threads=1)):
-            a = in_a.ids
-            in_a, in_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            self[piece] = None
-            if b"".join(in_a) == b"".join(in_b) == whole.encode():
-                groups, links = align(a, b, list(map(len, in_a)), list(map(len, in_b)))
-                self[piece] = Piece(groups, array("q", links).tobytes(), len(a), len(b))
-
-    def align_text(self, text: str) -> Piece | None:
-        """The alignment of a whole text; None if it has no tokens or a tokenizer changes it."""
-        pieces = BEFORE_SPACE.split(text) if text else []
+        found = self.a.encode_batch_fast([" " + piece for piece in pieces], add_special_tokens=False)
+        same: list[str] = []
+        ids: tuple[list, list] = [], []
+        for piece, in_a, b in zip(pieces, found, self.b.encode(pieces, num_threads=1)):
+            a, whole = in_a.ids, b" " + piece.encode()
+            if b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == whole:
+                same.append(piece)
+                ids[0].append(a)
+                ids[1].append(b)
+            else:
+                self[piece] = None
+        if same:
+            self.update(zip(same, self.align(*ids)))
+
+    def align(self, in_a: list[list[int]], in_b: list[list[int]]) -> Iterator[Piece]:
+        """The alignment of each piece from its ids of A and of B, which stand for the same bytes."""
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (in_a, in_b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (in_a, in_b))
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        # Between two neighbouring ends, of whichever tokenizer, lies the overlap of one linked pair.
+        ends = np.union1d(end_a, end_b)
+        at_a, at_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
+        new_a, new_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
+        links = (new_a << 62 | new_b << 61 | a[at_a] << 32 | b[at_b]).tobytes()
+        upto = np.searchsorted(ends, end_a[np.cumsum(n_a) - 1], side="right")
+        shared = np.intersect1d(end_a, end_b, assume_unique=True)
+        side = np.concatenate([2 * np.searchsorted(shared, end_a), 2 * np.searchsorted(shared, end_b) + 1])
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        last = np.append(side[1:] != side[:-1], True)
+        after = np.where(last, 1 + side % 2, 0)  # a comma, a bar after A's ids, and a semicolon after B's
+        after[np.cumsum(n_a + n_b) - 1] = 3  # a line end after each piece
+        names = map(self.names.__getitem__, (np.concatenate([a, b])[order] * 4 + after).tolist())
+        groups = "".join(names).split("\n")
+        cuts = [0, *(8 * upto).tolist()]
+        return map(Piece, groups, (links[x:y] for x, y in zip(cuts, cuts[1:])))
+
+    def align_texts(self, texts: list[str]) -> Iterator[Piece | None]:
+        """The alignment of each whole text, which isn't empty; None if a tokenizer changes it."""
         if len(self) > REMEMBERED:
             self.clear()
-        self.learn([piece for piece in dict.fromkeys(pieces) if piece not in self])
-        found = list(map(self.__getitem__, pieces))
-        if not found or None in found:
-            return None
-        groups, links, n_a, n_b = zip(*found)
-        return Piece(";".join(groups), b"".join(links), sum(n_a), sum(n_b))
+        pieces = set().union(*map(BEFORE_SPACE.split, texts))
+        self.learn([piece for piece in pieces if piece not in self])
+        for text in texts:
+            found = list(map(self.__getitem__, BEFORE_SPACE.split(text)))
+            if None in found:
+                yield None
+                continue
+            groups, links = zip(*found)
+            yield Piece(";".join(groups), b"".join(links))
 
 
 def align_texts(batches: Iterator[pa.RecordBatch], definition: str, model: bytes) -> Iterator[pa.RecordBatch]:
@@ -143,14 +155,15 @@ def align_texts(batches: Iterator[pa.RecordBatch], definition: str, model: bytes
         return pa.RecordBatch.from_arrays(list(row.values()), names=list(row))
 
     for part in slices(batches):
-        for text, n in zip(part["text"].to_pylist(), part["copies"].to_pylist()):
-            found = aligner.align_text(text)
+        whole = part["text"].to_pylist()
+        for text, n, found in zip(whole, part["copies"].to_pylist(), aligner.align_texts(whole)):
             if found is None:
                 continue
-            pair, count = np.unique(np.frombuffer(found.links, np.int64), return_counts=True)
+            links = np.frombuffer(found.links, np.int64)
+            pair, count = np.unique(links & IDS, return_counts=True)
             texts.append({
-                "digest": hashlib.sha256(text.encode()).digest(), "n_a": found.n_a, "n_b": found.n_b,
-                "n_groups": found.groups.count("|"), "n_links": int(count.sum()),
+                "digest": hashlib.sha256(text.encode()).digest(), "n_a": int((links >> 62 & 1).sum()),
+                "n_b": int((links >> 61 & 1).sum()), "n_groups": found.groups.count("|"), "n_links": len(links),
                 "groups": hashlib.sha256(found.groups.encode()).hexdigest(), "pairs": len(pair),
             })
             pairs.append(pair)

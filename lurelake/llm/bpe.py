@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
@@ -31,47 +32,12 @@ from lurelake.llm.scan import add_columns
 
 # How the published rank tables split a text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 200_000  # matches whose ids a task keeps at a time
+REMEMBERED = 800_000  # matches whose ids a worker keeps at a time
+CUT = re.compile(r"(?<=\S)(?= )")  # no match of the pattern reaches across
+CUT_CHARACTERS = 1_000_000
 IDS_FIELD = T.StructField("ids", T.ArrayType(T.IntegerType(), containsNull=False))
 
 
-class RankQueue:
-    """Positions under their ranks; the lowest rank comes first, and within it the leftmost position.
-
-    Each rank with a bucket has a bit in one of ``words``, and each word that isn't 0
-    has a bit in ``top``. Both kinds have about as many bits as ranks have a square root.
-    """
-
-    def __init__(self, ranks: int):
-        self.shift = (ranks.bit_length() + 1) // 2
-        self.bit = [1 << k for k in range(1 << self.shift)]
-        self.words = [0] * ((ranks >> self.shift) + 1)
-        self.top = 0
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
-        word = rank >> self.shift
-        self.words[word] |= self.bit[rank - (word << self.shift)]
-        self.top |= self.bit[word]
-
-    def pop(self) -> tuple[int, int]:
-        word = (self.top & -self.top).bit_length() - 1
-        bits = self.words[word]
-        rank = (word << self.shift) + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
-        self.words[word] = bits & bits - 1
-        if not self.words[word]:
-            self.top &= self.top - 1
-        return rank, bucket[0]
-
-
 class Codec(dict):
     """Encodes and decodes texts; as a dictionary, it holds the ids of matches that it has seen, as bytes."""
 
@@ -80,42 +46,68 @@ class Codec(dict):
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.queue = RankQueue(max(self.tokens) + 1)
+        self.words = [0] * ((max(self.tokens) >> 8) + 1)
+        self.bit = [1 << k for k in range(max(256, len(self.words)))]
         self.pattern = regex.compile(pattern)
 
     def merge(self, piece: bytes) -> list[int]:
-        """The ids of one match."""
-        ranks, queue, size = self.ranks, self.queue, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
+        """The ids of one match.
+
+        The queue is inlined, as texts have many short matches: ``buckets`` has
+        positions for each rank, ``words`` a bit for each rank with a bucket, and
+        ``top`` a bit for each word that isn't 0.
+        """
+        find, size = self.ranks.get, len(piece)
+        whole = find(piece)
+        if whole is not None:
+            return [whole]
+        bit, words, top = self.bit, self.words, 0
+        buckets: dict[int, list[int]] = {}
         numbers = list if size < 1_000 else functools.partial(array, "i")
         before, after = numbers(range(-1, size)), numbers(range(1, size + 2))
-        waiting = numbers([-1]) * (size + 1)  # the rank under which each position waits
-        for at in range(size - 1):
-            rank = ranks.get(piece[at : at + 2])
-            if rank is not None:
-                waiting[at] = rank
-                queue.push(rank, at)
-        while queue.top:
-            rank, at = queue.pop()
+        waiting = numbers(find(piece[at : at + 2], -1) for at in range(size - 1))  # the rank under which a position waits
+        waiting.extend((-1, -1))
+        changed = range(size - 1)  # at first, every pair of bytes
+        while changed or top:
+            for at in changed:
+                rank = waiting[at]
+                if rank < 0:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], at)
+                else:
+                    buckets[rank] = [at]
+                    word = rank >> 8
+                    words[word] |= bit[rank & 255]
+                    top |= bit[word]
+            changed = ()
+            if not top:
+                break
+            lowest = top & -top
+            word = lowest.bit_length() - 1
+            bits = words[word]
+            rest = bits & bits - 1
+            rank = (word << 8) + (bits ^ rest).bit_length() - 1
+            at = heappop(buckets[rank])
+            if not buckets[rank]:
+                del buckets[rank]
+                words[word] = rest
+                if not rest:
+                    top ^= lowest
             if waiting[at] != rank:
                 continue
             gone = after[at]
-            end = after[gone]
-            after[at], before[end], waiting[gone], waiting[at] = end, at, -1, -1
-            if end < size:
-                rank = ranks.get(piece[at : after[end]])
-                if rank is not None:
-                    waiting[at] = rank
-                    queue.push(rank, at)
-            left = before[at]
-            if left >= 0:
-                rank = waiting[left] = ranks.get(piece[left:end], -1)
-                if rank >= 0:
-                    queue.push(rank, left)
+            after[at] = end = after[gone]
+            left, before[end], waiting[gone] = before[at], at, -1
+            waiting[at] = find(piece[at : after[end]], -1) if end < size else -1
+            if left < 0:
+                changed = (at,)
+            else:
+                waiting[left] = find(piece[left:end], -1)
+                changed = (at, left)
         ids, at = [], 0
         while at < size:
-            ids.append(ranks[piece[at : after[at]]])
+            ids.append(find(piece[at : after[at]]))
             at = after[at]
         return ids
 
@@ -128,12 +120,24 @@ class Codec(dict):
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, map(regex.Match.group, self.pattern.finditer(text)))), np.int32)
+        found, at = [], 0
+        while at < len(text):  # a few cuts keep the list of matches short
+            cut = CUT.search(text, at + CUT_CHARACTERS)
+            end = cut.start() if cut else len(text)
+            found.append(b"".join(map(self.__getitem__, self.pattern.findall(text, at, end))))
+            at = end
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+@functools.lru_cache(maxsize=1)
+def open_codec(rank_file: str, pattern: str = PATTERN) -> Codec:
+    """This worker's codec: it keeps what it has encoded from task to task."""
+    return Codec(rank_file, pattern)
+
+
 def encode_texts(docs: DataFrame, rank_file: str, carry: list[str] | None = None, pattern: str = PATTERN) -> DataFrame:
     """``docs`` (or its columns ``carry``) with ``ids``, the token ids of each whole ``text``.
 
@@ -141,12 +145,10 @@ def encode_texts(docs: DataFrame, rank_file: str, carry: list[str] | None = None
     line, in which every byte has a rank. A column of ``docs`` called ids is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_text())  # a vocabulary, fixed in size
-    codecs: list[Codec] = []  # one for all slices of a task
 
     def encode(part: pa.RecordBatch) -> list[pa.Array]:
-        if not codecs:
-            codecs.append(Codec(shared.value, pattern))
-        ids = [codecs[0].encode(text or "") for text in part["text"].to_pylist()]
+        codec = open_codec(shared.value, pattern)
+        ids = [codec.encode(text or "") for text in part["text"].to_pylist()]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
 
@@ -159,7 +161,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     kept = [f for f in encoded.schema.fields if f.name not in ("ids", "decoded")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = open_codec(shared.value)
         for batch in batches:
             for at in range(len(batch)):  # one row at a time: a batch may hold many long texts
                 row = batch.slice(at, 1)
