@@ -14,11 +14,14 @@ records are either attacks or near misses. For each rule:
 * ``tpr``, ``fpr``, ``precision``, ``f1`` from those counts, null when undefined.
 
 A final row ``signature_id = 0`` sums the counts over all rules.
+
+``validate_sensor`` scores a sensor instead, from the alerts that it raised while the
+captures were replayed, and compares it with the published targets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelake.operators.signatures import Rule, rule_table
@@ -71,3 +74,54 @@ def evaluate_rules(alerts: DataFrame, labels: DataFrame, rules: list[Rule]) -> D
         precision.alias("precision"),
         F.try_divide(2 * precision * recall, precision + recall).alias("f1"),
     ).orderBy("signature_id")
+
+
+# The published targets of a sensor: rates and scores above or below a value, and the latency in milliseconds.
+TARGETS = {"tpr": (">", 0.8), "fpr": ("<", 0.05), "precision": (">", 0.9), "f1": (">", 0.85), "p95_ms": ("<", 100)}
+
+
+def latency_quantile(alerts: DataFrame, share: float = 0.95) -> DataFrame:
+    """Per signature, and for all as signature 0: the smallest delay that ``share`` of the alerts don't exceed.
+
+    Delays are counted per microsecond first, and running totals over the counts find
+    the rank. So the result is exact, and a signature with most of the alerts needs no
+    more memory than one with few.
+    """
+    delay = (F.unix_micros("raised_at") - F.unix_micros("seen_at")).alias("delay")
+    each = alerts.select(F.explode(F.array(F.col("signature_id"), F.lit(0).cast("long"))).alias("signature_id"), delay)
+    counts = each.groupBy("signature_id", "delay").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("signature_id").orderBy("delay"))
+    total = F.sum("n").over(Window.partitionBy("signature_id"))
+    reached = counts.select("signature_id", "delay", (upto >= F.ceil(total * F.lit(share).cast("decimal(6,4)"))).alias("reached"))
+    return reached.where("reached").groupBy("signature_id").agg((F.min("delay") / 1000).alias("p95_ms"))
+
+
+def validate_sensor(labels: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Score a sensor per signature, and over all as signature 0, against ``TARGETS``.
+
+    A case is a capture's attack records, or its near misses, for one signature; one
+    alert on any of them hits it. Every alert counts for the latency.
+    """
+    hit = alerts.select("signature_id", "record_id").distinct().withColumn("hit", F.lit(True))
+    cases = labels.join(hit, ["signature_id", "record_id"], "left").groupBy("capture_id", "signature_id", "is_attack").agg(
+        F.coalesce(F.bool_or("hit"), F.lit(False)).alias("hit")
+    )
+    attack = F.col("is_attack")
+    counts = cases.select(F.explode(F.array(F.col("signature_id"), F.lit(0).cast("long"))).alias("signature_id"), "is_attack", "hit")
+    counts = counts.groupBy("signature_id").agg(
+        F.count_if(attack).alias("attacks"), F.count_if(~attack).alias("near_misses"),
+        F.count_if(attack & F.col("hit")).alias("caught"), F.count_if(~attack & F.col("hit")).alias("false_hits"),
+    )
+    names = ["attacks", "near_misses", "caught", "false_hits"]
+    every = labels.sparkSession.createDataFrame([(0,)], "signature_id long")  # there is a total without any case too
+    rows = every.join(counts, "signature_id", "full").join(latency_quantile(alerts), "signature_id", "full").fillna(0, names)
+    attacks, near_misses, caught, false_hits = map(F.col, names)
+    scored = rows.withColumns({
+        "tpr": _ratio(caught, attacks), "fpr": _ratio(false_hits, near_misses), "precision": _ratio(caught, caught + false_hits),
+        "f1": _ratio(2 * caught, attacks + caught + false_hits),
+    })
+    missed = [
+        F.when(F.coalesce(F.col(c) > limit if sign == ">" else F.col(c) < limit, F.lit(False)), None).otherwise(F.lit(c))
+        for c, (sign, limit) in TARGETS.items()
+    ]
+    return scored.select("signature_id", *names, *TARGETS, F.concat_ws(",", *missed).alias("missed_targets"))

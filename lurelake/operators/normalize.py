@@ -265,7 +265,7 @@ def to_http_events(traffic: DataFrame, geo: DataFrame, key: str, hits: DataFrame
 
     With ``hits`` (signature alerts with ``record_id``, ``signature_id`` and
     ``exploit``), ``is_exploit`` and ``exploit_type`` come from the lowest
-    exploit signature that matched the record.
+    exploit signature that matched the record, and ``referer`` from its header.
     """
     requests = traffic.where(
         (F.col("app_proto") == "http") & F.col("to_server") & F.col("http_method").isNotNull()
@@ -281,9 +281,10 @@ def to_http_events(traffic: DataFrame, geo: DataFrame, key: str, hits: DataFrame
         "country_code",
         F.lit(0).alias("status_code"),
         F.lit(0).cast("long").alias("response_size"),
+        http_header_value(F.coalesce("http_header", F.lit("")), "Referer").alias("referer"),
     )
     if hits is None:
-        return out
+        return out.drop("referer")
     per_record = (
         hits.where(F.col("exploit"))
         .groupBy("record_id")

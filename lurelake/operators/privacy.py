@@ -9,6 +9,7 @@ size-checked broadcast, so the events are scanned once and never shuffled.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from lurelake.functions.text import (
 )
 from lurelake.operators.enrich import bounded_broadcast
 from lurelake.schemas import EVENT_COLUMN_NAMES, EXPORT_COLUMNS
+from lurelake.session import store
 
 RETENTION_DAYS = 90
 
@@ -35,14 +37,15 @@ def iso_week(ts: Column) -> Column:
     return F.concat(F.year(thursday).cast("string"), F.lit("-W"), F.lpad(F.weekofyear(day).cast("string"), 2, "0"))
 
 
-def pseudonymize_weekly(parsed: DataFrame, secret: str, length: int = 32) -> DataFrame:
+def weekly_pseudonym(address: Column, week: Column, secret: str, length: int = 32) -> Column:
+    return F.substring(hmac_sha256_hex(address, F.concat(week, F.lit("-" + secret))), 1, length)
+
+
+def pseudonymize_weekly(parsed: DataFrame, secret: str, length: int = 32, carry: list[str] | None = None) -> DataFrame:
     """Pseudonyms keyed by 'YYYY-Www-secret': stable within an ISO week, new each week."""
     rows = parsed.where(F.col("src_ip").isNotNull()).withColumn("week", iso_week(F.col("timestamp")))
-    weekly_key = F.concat(F.col("week"), F.lit("-" + secret))
-    return rows.select(
-        "log_file", "line_no", "week",
-        F.substring(hmac_sha256_hex(F.col("src_ip"), weekly_key), 1, length).alias("source_ip_anon"),
-    )
+    anon = weekly_pseudonym(F.col("src_ip"), F.col("week"), secret, length)
+    return rows.select("log_file", "line_no", "week", anon.alias("source_ip_anon"), *(carry or []))
 
 
 def audit_collisions(parsed: DataFrame, key: str, lengths: tuple[int, ...] = (64, 32)) -> DataFrame:
@@ -162,3 +165,45 @@ def export_rows(ev: DataFrame, date_from: dt.date, date_to: dt.date | None = Non
 def import_dataset(exported: DataFrame) -> DataFrame:
     """An exported dataset as a table: the same rows plus ``event_date``, in time order."""
     return exported.withColumn("event_date", F.to_date("timestamp")).orderBy("timestamp")
+
+
+def subject_history(requests: DataFrame, parsed: DataFrame, secret: str, days: int = RETENTION_DAYS) -> DataFrame:
+    """Per access request and week: what is stored under the pseudonym that its address had in that week.
+
+    Only the weeks that have events are tried, each with its own key. ``parsed`` are
+    session lines; they are reduced to weekly pseudonyms with their counts before the
+    requests are looked up. A request without a match has one row, with week ''.
+    """
+    stored = pseudonymize_weekly(parsed, secret, carry=["timestamp"]).groupBy("week", "source_ip_anon").agg(
+        F.count(F.lit(1)).alias("event_count"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    stored = store(stored, "weekly-pseudonyms")
+    asked = requests.where("request_type = 'access'").select("request_id", normalise_address(F.col("address")).alias("src_ip"))
+    weeks = stored.select("week").distinct()
+    # A key for each week of the retention period: a few rows beside each request.
+    keyed = asked.withColumn("week", F.explode(F.array([F.lit(r.week) for r in weeks.collect()]).cast("array<string>")))
+    keyed = keyed.withColumn("source_ip_anon", weekly_pseudonym(F.col("src_ip"), F.col("week"), secret))
+    found = stored.join(keyed.drop("src_ip"), ["week", "source_ip_anon"])
+    return asked.select("request_id").join(found, "request_id", "left").select(
+        "request_id", F.coalesce("week", F.lit("")).alias("week"), "source_ip_anon",
+        F.coalesce("event_count", F.lit(0).cast("long")).alias("event_count"), "first_seen", "last_seen",
+        F.date_add(F.to_date("last_seen"), days).alias("deletion_date"),
+    )
+
+
+def measure_reidentification(release: DataFrame) -> DataFrame:
+    """Per source of a release: in how small a crowd its hours, countries and networks put it.
+
+    A sighting is a source in one hour, country and network; its crowd are all sources
+    seen with the same three. Sightings are counted once however often they repeat, so
+    a busy source weighs no more than others.
+    """
+    place = ["timestamp", "country_code", "asn"]
+    sightings = release.where("source_ip_anon <> ''").select("source_ip_anon", *place).distinct()
+    crowds = sightings.groupBy(*place).agg(F.count(F.lit(1)).alias("crowd"))
+    known = reduce(Column.__and__, (F.col(f"s.{c}").eqNullSafe(F.col(f"c.{c}")) for c in place))
+    alone = F.col("crowd") == 1
+    return sightings.alias("s").join(crowds.alias("c"), known).groupBy("source_ip_anon").agg(
+        F.count(F.lit(1)).alias("sightings"), F.min("crowd").alias("smallest_crowd"),
+        F.count_if(alone).alias("singled_out"), F.min(F.when(alone, F.col("s.timestamp"))).alias("first_singled_out"),
+    )

@@ -100,6 +100,22 @@ def _rx(buffer: Column, pattern: str) -> Column:
     return buffer.rlike(pattern)
 
 
+def _followed(buffer: Column, first: str, second: str) -> Column:
+    """``first`` and after it ``second`` on one line, both without regard to case.
+
+    Each line is searched once: only from the place where the earliest ``first`` ends.
+    Trying every ``first`` would take the square of the payload's length.
+    """
+    return _rx(buffer, f"(?dim)^(?>.*?(?<=(?:{first}))).*(?:{second})")
+
+
+def _function_definition(buffer: Column) -> Column:
+    """``() {`` with any white space inside, and later on the line of its brace ``;`` and ``}``."""
+    one_line = r"(?dm)^(?>.*?\(\)[^\S\n]*+\{).*;\s*\}"
+    two_lines = r"(?d)\(\)[^\S\n]*+\n\s*+\{.*;\s*\}"
+    return _rx(buffer, one_line) | _rx(buffer, two_lines)
+
+
 def _has(buffer: Column, text: str) -> Column:
     return buffer.contains(text)
 
@@ -144,7 +160,7 @@ _SCAN_PORTS = (21, 22, 23, 25, 80, 110, 143, 443, 445, 502, 554, 1900, 2323, 330
 PACK_A: list[Rule] = [
     Rule(2000001, "Telnet default credentials", "tcp", "E", "H", (23,), established=True,
          match=lambda: _in_first("root", 20, nocase=True)
-         & _rx(_pl(), f"(?di)(?:{_TELNET_USERS}).*(?:{_TELNET_PASSWORDS})"),
+         & _followed(_pl(), _TELNET_USERS, _TELNET_PASSWORDS),
          rate="threshold", count=3, seconds=60, technique="T1078.001", classtype="trojan-activity"),
     Rule(2000002, "Rapid Telnet SYN probing", "tcp", "E", "H", (23,), syn_only=True,
          rate="threshold", count=10, seconds=5, technique="T1595.001", classtype="attempted-recon"),
@@ -166,13 +182,12 @@ PACK_A: list[Rule] = [
          match=lambda: _rx(_hdr(), r"(?s)\(\) \{.{0,8}:;") & _rx(_hdr(), r"(?d)\(\)\s*\{\s*:;"),
          technique="T1190", classtype="web-application-attack"),
     Rule(2000008, "CGI command injection with download", "http", "E", "H", (80,), established=True,
-         match=lambda: _method("GET") & _rx(_uri(), r"(?di)/cgi-bin/.*(?:wget|curl|fetch)\s+http")
+         match=lambda: _method("GET") & _followed(_uri(), "/cgi-bin/", r"(?:wget|curl|fetch)\s+http")
          & _has_nocase(_uri(), ".sh"),
          technique="T1059.004", classtype="web-application-attack"),
     Rule(2000009, "Directory traversal to system files", "http", "E", "H", (80,), established=True,
-         match=lambda: _method("GET") & _rx(
-             _uri(),
-             r"(?di)(?:\.\./|\.\.\\|%2e%2e%2f|%2e%2e%5c).*(?:etc/passwd|etc/shadow|boot\.ini|win\.ini)"),
+         match=lambda: _method("GET") & _followed(
+             _uri(), r"\.\./|\.\.\\|%2e%2e%2f|%2e%2e%5c", r"etc/passwd|etc/shadow|boot\.ini|win\.ini"),
          technique="T1005", classtype="web-application-attack"),
     Rule(2000010, "PHP remote command execution", "http", "E", "H", (80,), established=True,
          match=lambda: _rx(_uri(), rf"(?di)(?:{_PHP_CALLS})(?:\s*)\(") & _has_nocase(_uri(), "php"),
@@ -223,7 +238,7 @@ PACK_A: list[Rule] = [
          rate="threshold", count=10, seconds=30, technique="T1046", classtype="attempted-recon",
          priority=2),
     Rule(2000025, "Flooding tool download", "http", "E", "H", (80,), established=True,
-         match=lambda: _method("GET") & _rx(_uri(), rf"(?di)(?:{_FLOOD_TOOLS}).*\.(?:exe|elf|bin)"),
+         match=lambda: _method("GET") & _followed(_uri(), _FLOOD_TOOLS, r"\.(?:exe|elf|bin)"),
          technique="T1498", classtype="trojan-activity"),
 ]
 
@@ -253,10 +268,10 @@ PACK_B: list[Rule] = [
          technique="T1078.001", classtype="attempted-user", pack="B"),
     Rule(5000020, "Function-definition injection in a CGI request", "tcp", "E", "H", (80,),
          established=True,
-         match=lambda: _has(_hdr(), "() {") & _rx(_pl(), r"(?d)\(\)\s*\{.*;\s*\}"),
+         match=lambda: _has(_hdr(), "() {") & _function_definition(_pl()),
          technique="T1190", classtype="web-application-attack", rev=2, pack="B"),
     Rule(5000021, "Directory traversal", "tcp", "E", "H", (80,), established=True,
-         match=lambda: _has(_uri(), "../") & _rx(_pl(), r"(?di)(\.\.(/|%2f))+"),
+         match=lambda: _has(_uri(), "../") & _rx(_pl(), r"(?di)\.\.(?:/|%2f)"),
          technique="T1083", classtype="web-application-attack", pack="B"),
     Rule(5000022, "Command injection in a URI", "tcp", "E", "H", (80,), established=True,
          match=lambda: _has(_uri(), ";") & _rx(_pl(), r"(?d)(;|\||`|&|\$\()"),
@@ -370,22 +385,24 @@ def rule_hits(traffic: DataFrame, rules: list[Rule]) -> DataFrame:
     return match_rules(traffic, enabled).join(meta, "signature_id")
 
 
-def alerts_from_hits(hits: DataFrame, suppressions: DataFrame | None, key: str,
-                     hits_are_stored: bool = False, with_rates: bool = True) -> DataFrame:
-    """Rate windows, suppression and pseudonyms applied to rule matches.
-
-    Without ``with_rates``, no rule has a rate clause and no match is counted.
-    """
+def count_hits(hits: DataFrame, hits_are_stored: bool = False) -> DataFrame:
+    """Rule matches with the anchored window and position of those of rules with a rate clause."""
     limited = hits.where(F.col("rate").isNotNull())
-    plain = hits.where(F.col("rate").isNull()).withColumns({
+    counted = anchored_windows(limited, ["signature_id", "src_ip"], "timestamp", ["record_id"],
+                               F.col("rate_seconds"), input_is_stored=hits_are_stored)
+    return without_counts(hits.where(F.col("rate").isNull())).unionByName(counted)
+
+
+def without_counts(hits: DataFrame) -> DataFrame:
+    return hits.withColumns({
         "window_start": F.lit(None).cast("timestamp"), "position": F.lit(None).cast("int"),
     })
-    alerts = plain
-    if with_rates:
-        counted = anchored_windows(limited, ["signature_id", "src_ip"], "timestamp", ["record_id"],
-                                   F.col("rate_seconds"), input_is_stored=hits_are_stored)
-        counted = counted.where(rate_filter(F.col("rate"), F.col("rate_count"), F.col("position")))
-        alerts = plain.unionByName(counted)
+
+
+def alerts_from_counted(counted: DataFrame, suppressions: DataFrame | None, key: str) -> DataFrame:
+    """Rate clauses, suppression and pseudonyms applied to counted rule matches."""
+    due = rate_filter(F.col("rate"), F.col("rate_count"), F.col("position"))
+    alerts = counted.where(F.col("rate").isNull() | due)
     if suppressions is not None:
         alerts = suppress(alerts, suppressions)
     return alerts.select(
@@ -407,7 +424,7 @@ def detect(traffic: DataFrame, rules: list[Rule], suppressions: DataFrame | None
     anchored windows; suppression applies after counting.
     """
     if not any(r.rate for r in rules if r.enabled):
-        return alerts_from_hits(rule_hits(traffic, rules), suppressions, key, with_rates=False)
+        return alerts_from_counted(without_counts(rule_hits(traffic, rules)), suppressions, key)
     # Matches are few next to traffic; store them once so the rule scan runs once.
     hits = materialize(rule_hits(traffic, rules))
-    return alerts_from_hits(hits, suppressions, key, hits_are_stored=True)
+    return alerts_from_counted(count_hits(hits, hits_are_stored=True), suppressions, key)

@@ -15,6 +15,7 @@ from lurelake.operators import signatures as S
 from lurelake.operators import traces
 from lurelake.operators.campaigns import identify_campaigns as group_sources
 from lurelake.operators.evaluation import evaluate_rules as score_rules
+from lurelake.operators.evaluation import validate_sensor as score_sensor
 from lurelake.plans.common import PSEUDONYM_KEY, table
 from lurelake.sources import logs
 
@@ -40,6 +41,11 @@ def evaluate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_rules(alerts, table(spark, data_dir, "capture_labels"), S.PACK_A + S.PACK_B)
 
 
+def validate_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sensor's detection rates and latency on replayed captures, against the published targets."""
+    return score_sensor(table(spark, data_dir, "capture_labels"), table(spark, data_dir, "replay_alerts"))
+
+
 def rule_alerts(spark: SparkSession, data_dir: str, sid: int) -> DataFrame:
     """Alerts of one signature: record, time, pseudonymised source, signature, priority,
     and for rate-limited rules the anchored window start and position."""
@@ -150,3 +156,9 @@ def trace_botnet_infections(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = logs.parse_session_log(table(spark, data_dir, "session_log"), keep_line=True)
     known, files = table(spark, data_dir, "known_credentials"), table(spark, data_dir, "captured_files")
     return traces.trace_botnet_infections(sessions, known, files, PSEUDONYM_KEY)
+
+
+def trace_containment_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections that decoys opened themselves, each with the break-in before it."""
+    sessions = logs.parse_session_log(table(spark, data_dir, "session_log"))
+    return traces.trace_containment_breaches(_conns(spark, data_dir), sessions, PSEUDONYM_KEY)

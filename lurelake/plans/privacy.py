@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lurelake.operators import privacy as P
-from lurelake.operators import storage
+from lurelake.operators import storage, upkeep
+from lurelake.plans import ingest
 from lurelake.plans.common import AS_OF, PSEUDONYM_KEY, WEEKLY_SECRET, table
 from lurelake.session import new_run_dir
 from lurelake.sources import logs
@@ -89,3 +90,21 @@ def refresh_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the seven rollups of the events table to a new folder and returns their manifest."""
     out_dir = new_run_dir(spark, "rollups")
     return storage.refresh_rollups(_events(spark, data_dir), out_dir)
+
+
+def clean_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the event tables, then remove expired rows and erased people from them and redact the rest."""
+    root = new_run_dir(spark, "event-store")
+    ingest.load_event_store(spark, data_dir, root)
+    requests = table(spark, data_dir, "subject_requests")
+    return upkeep.clean_event_store(spark, root, requests, PSEUDONYM_KEY, RETENTION_AS_OF)
+
+
+def subject_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to access requests over events stored under weekly keys."""
+    return P.subject_history(table(spark, data_dir, "subject_requests"), _sessions(spark, data_dir), WEEKLY_SECRET)
+
+
+def measure_reidentification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How easily each source of the public release could be singled out."""
+    return P.measure_reidentification(P.publish_dataset(_events(spark, data_dir)))

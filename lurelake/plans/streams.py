@@ -6,14 +6,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lurelake.operators import behaviour as B
 from lurelake.operators import signatures as S
 from lurelake.plans.common import PSEUDONYM_KEY, table
+from lurelake.schemas import RAW_LOG_SCHEMA
 from lurelake.session import new_run_dir
 from lurelake.sources import logs
 from lurelake.sources.tables import table_path
 from lurelake.streaming import detectors, ingest, rollups
+from lurelake.streaming.common import stream_parquet
 
 LATENESS = dt.timedelta(days=1)
 
@@ -61,42 +64,43 @@ def _scan_rows(batch: DataFrame) -> DataFrame:
     )
 
 
-def _scan_notices(history: DataFrame) -> DataFrame:
-    return B.dedupe_notices(B.detect_telnet_scans(history, PSEUDONYM_KEY))
+SCANS = detectors.Detector(
+    prepare=_scan_rows,
+    events=lambda rows: B.detect_telnet_scans(rows, PSEUDONYM_KEY),
+    windows=B.suppression_periods,
+    report=B.first_notices,
+    horizon=dt.timedelta(minutes=1),
+)
 
 
 def stream_telnet_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telnet scan notices, suppressed hourly, from the connection log as a stream."""
-    from lurelake.schemas import RAW_LOG_SCHEMA
-    from lurelake.streaming.common import stream_parquet
-
+    table(spark, data_dir, "conn_log")  # sets the session's time zone
     run = new_run_dir(spark, "stream-scans")
     stream = stream_parquet(spark, table_path(data_dir, "conn_log"), RAW_LOG_SCHEMA)
-    horizon = dt.timedelta(minutes=2)
-    detectors.run_finalizing(spark, stream, _scan_rows, ["orig_h"], _scan_notices, run,
-                             f"{run}/_checkpoint", LATENESS, horizon)
-    detectors.finish(spark, run, ["orig_h"], _scan_notices, LATENESS, horizon)
+    detectors.run_finalizing(spark, stream, SCANS, run, f"{run}/_checkpoint", LATENESS)
+    detectors.finish(spark, run, SCANS)
     return detectors.results(spark, run)
 
 
-def stream_detect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signature alerts of both packs from the traffic table as a stream."""
-    from lurelake.streaming.common import stream_parquet
-
-    run = new_run_dir(spark, "stream-detect")
-    rules = S.PACK_A + S.PACK_B
-    suppressions = table(spark, data_dir, "alert_suppressions")
-    schema = table(spark, data_dir, "traffic").schema
-    stream = stream_parquet(spark, table_path(data_dir, "traffic"), schema)
+def signature_detector(rules: list[S.Rule], suppressions: DataFrame) -> detectors.Detector:
+    def windows(hits: DataFrame) -> DataFrame:
+        end = F.timestamp_add("SECOND", F.col("rate_seconds"), F.col("window_start"))
+        return S.count_hits(hits).withColumn("expires", end)
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return S.rule_hits(batch, rules)
+    return detectors.Detector(
+        prepare=lambda batch: S.rule_hits(batch, rules),
+        events=lambda hits: hits,
+        windows=windows,
+        report=lambda counted: S.alerts_from_counted(counted, suppressions, PSEUDONYM_KEY),
+    )
 
-    def compute(history: DataFrame) -> DataFrame:
-        return S.alerts_from_hits(history, suppressions, PSEUDONYM_KEY)
 
-    keys = ["signature_id", "src_ip"]
-    horizon = dt.timedelta(seconds=1)
-    detectors.run_finalizing(spark, stream, prepare, keys, compute, run, f"{run}/_checkpoint", LATENESS, horizon)
-    detectors.finish(spark, run, keys, compute, LATENESS, horizon)
+def stream_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signature alerts of both packs from the traffic table as a stream."""
+    run = new_run_dir(spark, "stream-detect")
+    detector = signature_detector(S.PACK_A + S.PACK_B, table(spark, data_dir, "alert_suppressions"))
+    stream = stream_parquet(spark, table_path(data_dir, "traffic"), table(spark, data_dir, "traffic").schema)
+    detectors.run_finalizing(spark, stream, detector, run, f"{run}/_checkpoint", LATENESS)
+    detectors.finish(spark, run, detector)
     return detectors.results(spark, run)

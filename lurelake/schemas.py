@@ -41,6 +41,16 @@ EVENTS_COLUMNS: list[tuple[str, str, object]] = [
 
 EVENT_COLUMN_NAMES = [c[0] for c in EVENTS_COLUMNS]
 
+# What the other event tables hold where a source has no value for a column.
+DETAIL_DEFAULTS: dict[str, dict[str, tuple[str, object]]] = {
+    "ssh_events": {"command": ("string", ""), "success": ("int", 0), "country_code": ("string", ""), "metadata": ("string", "{}")},
+    "http_events": {"referer": ("string", ""), "country_code": ("string", ""), "is_exploit": ("int", 0),
+                    "exploit_type": ("string", ""), "payload": ("string", "")},
+    "ids_alerts": {"mitre_technique": ("string", ""), "mitre_tactic": ("string", ""), "payload": ("string", ""),
+                   "country_code": ("string", "")},
+    "downloaded_files": {"file_type": ("string", ""), "country_code": ("string", "")},
+}
+
 # The eighteen columns of an exported or published dataset, in file order.
 EXPORT_COLUMNS = [
     "timestamp", "event_type", "honeypot_name", "source_ip_anon", "source_port",

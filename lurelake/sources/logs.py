@@ -20,11 +20,14 @@ from lurelake.schemas import ALERT_LINE_SCHEMA, CONN_FIELDS, SESSION_LINE_SCHEMA
 def _json_object(line: Column, schema: T.StructType) -> Column:
     """The fields of a line that holds exactly one JSON object; null for any other line.
 
-    A parser stops after the first value it finds. As the only element of an
-    array, a line with anything after its object is refused.
+    A parser stops after the first value it finds. So the line is put into a list
+    with a field after it, which is only read if the line is one whole value.
     """
-    elements = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when((F.size(elements) == 1) & F.ltrim(line).startswith("{"), F.get(elements, F.lit(0)))
+    wrapped = F.concat(F.lit('{"lines":['), line, F.lit('],"end":1}'))
+    kind = T.StructType([T.StructField("lines", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
+    read = F.from_json(wrapped, kind, {"allowSingleQuotes": "false"})
+    whole = (F.size(read["lines"]) == 1) & read["end"].isNotNull() & F.ltrim(line).startswith("{")
+    return F.when(whole, F.get(read["lines"], F.lit(0)))
 
 
 def to_int(text: Column) -> Column:

@@ -1,31 +1,33 @@
 """Stateful detectors on streams: Telnet scan notices and signature alerts.
 
-Both detectors depend on history (a sliding count, and anchored windows whose
-starts chain back to the first event of a key), and rows arrive out of order.
-Each micro-batch therefore:
-
-1. drops rows older than the watermark (largest time of earlier batches minus
-   the allowed lateness) and appends the rest, narrowed by ``prepare`` to the
-   columns the detector needs, to a state store keyed by batch id;
-2. recomputes results only for keys active since the previous watermark,
-   from their stored history (no other key can gain a result);
-3. writes only the results that just became final, with time in
-   ``[previous watermark, new watermark)``: no row that could still change
-   them can arrive any more, so a result is written once and never withdrawn.
-
-All state is Parquet in the job's folder, so a restart resumes from the
-checkpoint and a replayed batch rewrites its own store and result folders.
-``finish`` writes the results not yet final once the input is complete
-(the end of a replayed capture, or a planned shutdown). If the job is resumed
-after that, rows up to the last time seen by then count as too late, so no
-result is written a second time.
+A detector makes events of rows (a scan notice needs the connections of the minute
+before it), counts the events in anchored windows, and reports some of them. Rows
+arrive out of order. Each micro-batch therefore:
+
+1. drops rows older than the watermark (the largest time of earlier batches minus the
+   allowed lateness) and adds the rest to the rows that it was handed;
+2. makes the events that just became final, with time in ``[previous watermark, new
+   watermark)``, and counts them after those of the windows still open: no row that
+   could change them can arrive any more, so a result is written once and never
+   withdrawn;
+3. hands on what later results need: rows from shortly before the watermark on, and
+   the events of windows that are open there. All else is forgotten.
+
+So a batch reads no history, and state follows the lateness and the window length,
+not the age of the stream. State is Parquet in one of two folders in turn: a batch that
+is replayed still finds what the batch before it handed on. ``finish`` writes the
+results not yet final once the input is complete (the end of a replayed capture, or a
+planned shutdown). If the job is resumed after that, rows up to the last time seen by
+then count as too late, so no result is written a second time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,91 +39,95 @@ FAR_PAST = -(2**62)
 FINAL_BATCH = 2**30  # results of a finish come under this number plus that of the last batch
 
 
-def _micros(delta: dt.timedelta) -> int:
-    return int(delta / dt.timedelta(microseconds=1))
-
-
-def _at_or_after(bound: int):
-    return F.unix_micros(F.col("timestamp")) >= F.lit(bound)
-
-
-def _stored(spark: SparkSession, state_dir: str, part: str = "store") -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/{part}")
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return None
-    return spark.read.parquet(f"{state_dir}/{part}")
+class Detector(NamedTuple):
+    """What a detector does with a stream; every table has a ``timestamp``."""
 
+    prepare: Callable[[DataFrame], DataFrame]  # the rows and columns of a batch that matter
+    events: Callable[[DataFrame], DataFrame]  # what the rows show
+    windows: Callable[[DataFrame], DataFrame]  # events with their windows, and ``expires``, the end of each (or null)
+    report: Callable[[DataFrame], DataFrame]  # the results among these
+    horizon: dt.timedelta = dt.timedelta(0)  # how long before an event its rows may lie
 
-def _latest(stored: DataFrame | None):
-    return None if stored is None else stored.agg(F.max(F.unix_micros("timestamp"))).first()[0]
 
+def _micros(delta: dt.timedelta) -> int:
+    return int(delta / dt.timedelta(microseconds=1))
 
-def _watermark(spark: SparkSession, state_dir: str, latest: int, lateness: dt.timedelta) -> int:
-    """The time before which every result has been written, if ``latest`` is the last time seen."""
-    closed = _stored(spark, state_dir, "closed")
-    until = FAR_PAST if closed is None else closed.agg(F.max("until")).first()[0]
-    return max(latest - _micros(lateness), until)
 
+def _at_or_after(bound: int, column: str = "timestamp"):
+    return F.unix_micros(F.col(column)) >= F.lit(bound)
 
-def _emit(stored: DataFrame, keys: list[str], compute: Callable[[DataFrame], DataFrame],
-          lo: int, hi: int, horizon: dt.timedelta, sink: str, batch_id: int) -> None:
-    active = stored.where(_at_or_after(lo - _micros(horizon))).select(*keys).distinct()
-    history = stored.join(active, keys, "left_semi")
-    final = compute(history).where(_at_or_after(lo) & ~_at_or_after(hi))
-    write_batch(final, sink, batch_id)
 
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
-def run_finalizing(
-    spark: SparkSession,
-    stream: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame],
-    keys: list[str],
-    compute: Callable[[DataFrame], DataFrame],
-    state_dir: str,
-    checkpoint: str,
-    lateness: dt.timedelta,
-    horizon: dt.timedelta,
-) -> None:
-    """Drive a history-dependent detector over ``stream``.
 
-    ``horizon`` is how far before a result its inputs can lie (for example the
-    sliding-count window); keys without rows that recent cannot gain results.
-    """
+def _handed_on(spark: SparkSession, state_dir: str, batch_id: int) -> str | None:
+    """The folder of the state after a batch: that of a finish if there was one."""
+    for folder in (f"{state_dir}/finished-{batch_id}", f"{state_dir}/state-{batch_id % 2}"):
+        if _read(spark, f"{folder}/progress") is not None:
+            return folder
+    return None
+
+
+def _advance(detector: Detector, rows: DataFrame | None, before: str | None, lo: int, hi: int, latest: int,
+             state_dir: str, sink_id: int, batch_id: int, after: str) -> None:
+    """Write the results from ``lo`` up to ``hi``, and what later ones need to the folder ``after``."""
+    spark = SparkSession.active()
+    parts = [rows] if rows is not None else []
+    if before is not None:
+        parts.append(spark.read.parquet(f"{before}/rows"))
+    known = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    known = known.persist()
+    events = detector.events(known).where(_at_or_after(lo) & ~_at_or_after(hi))
+    if before is not None:
+        events = spark.read.parquet(f"{before}/events").unionByName(events)
+    counted = detector.windows(events).persist()
+    write_batch(detector.report(counted.where(_at_or_after(lo))), f"{state_dir}/results", sink_id)
+    known.where(_at_or_after(hi - _micros(detector.horizon))).write.mode("overwrite").parquet(f"{after}/rows")
+    still_open = F.col("expires").isNotNull() & _at_or_after(hi + 1, "expires")
+    counted.where(still_open).select(*events.columns).write.mode("overwrite").parquet(f"{after}/events")
+    # Written last: a state without it isn't complete.
+    progress = spark.range(1).select(F.lit(batch_id).alias("batch"), F.lit(latest).alias("latest"), F.lit(hi).alias("until"))
+    progress.write.mode("overwrite").parquet(f"{after}/progress")
+    counted.unpersist()
+    known.unpersist()
+
+
+def run_finalizing(spark: SparkSession, stream: DataFrame, detector: Detector, state_dir: str, checkpoint: str,
+                   lateness: dt.timedelta) -> None:
+    """Drive a detector over all that ``stream`` has now; it resumes from ``checkpoint``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = _stored(spark, state_dir)
-        before = None if before is None else before.where(F.col("batch_id") < batch_id)
-        latest = _latest(before)
-        floor = None if latest is None else _watermark(spark, state_dir, latest, lateness)
-        rows = prepare(batch)
-        if floor is not None:
-            rows = rows.where(_at_or_after(floor))
-        write_batch(rows, f"{state_dir}/store", batch_id)
-        stored = _stored(spark, state_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        newest = _latest(stored)
-        if newest is None:
-            return
-        lo = floor if floor is not None else FAR_PAST
-        _emit(stored, keys, compute, lo, newest - _micros(lateness), horizon, f"{state_dir}/results", batch_id)
+        before = _handed_on(spark, state_dir, batch_id - 1) if batch_id else None
+        latest, until = FAR_PAST, FAR_PAST
+        if before is not None:
+            _, latest, until = spark.read.parquet(f"{before}/progress").first()
+        rows = detector.prepare(batch).where(_at_or_after(until))
+        newest = rows.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        latest = max(latest, FAR_PAST if newest is None else newest)
+        hi = max(until, latest - _micros(lateness))
+        _advance(detector, rows, before, until, hi, latest, state_dir, batch_id, batch_id, f"{state_dir}/state-{batch_id % 2}")
 
     run_available(stream, handle, checkpoint)
 
 
-def finish(spark: SparkSession, state_dir: str, keys: list[str], compute, lateness: dt.timedelta,
-           horizon: dt.timedelta) -> None:
+def finish(spark: SparkSession, state_dir: str, detector: Detector) -> None:
     """Write every result that is not final yet, treating the input as complete."""
-    stored = _stored(spark, state_dir)
-    latest = _latest(stored)
-    if latest is None:
+    states = [_read(spark, f"{state_dir}/state-{slot}/progress") for slot in (0, 1)]
+    batches = [state.first().batch for state in states if state is not None]
+    if not batches:
         return
-    written = _watermark(spark, state_dir, latest, lateness)
-    if written > latest:
+    last = max(batches)
+    before = _handed_on(spark, state_dir, last)
+    _, latest, until = spark.read.parquet(f"{before}/progress").first()
+    if until > latest:
         return
-    last_batch = stored.agg(F.max("batch_id")).first()[0]
-    _emit(stored.drop("batch_id"), keys, compute, written, FAR_FUTURE, horizon, f"{state_dir}/results",
-          FINAL_BATCH + last_batch)
-    write_batch(spark.range(1).select(F.lit(latest + 1).cast("long").alias("until")), f"{state_dir}/closed", last_batch)
+    _advance(detector, None, before, until, latest + 1, latest, state_dir, FINAL_BATCH + last, last, f"{state_dir}/finished-{last}")
 
 
 def results(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lurelake.operators.event_store import load_event_store
+from lurelake.operators.event_store import load_event_store, stored_table
 from lurelake.plans import ingest, privacy
 from lurelake.session import shared_dir
 
@@ -22,12 +22,12 @@ def test_stored_tables_hold_all_rows_and_a_rerun_changes_nothing(spark, sf001, t
         own = [r for r in first if r.table_name == name]
         assert sum(r.stored + r.rejected for r in own) == rows.count() > 0
         assert sum(r.rejected for r in own) == (name == "ids_alerts")
-        stored = spark.read.parquet(f"{tmp_path}/{name}.parquet")
+        stored = stored_table(spark, str(tmp_path), name)
         assert stored.count() == sum(r.stored for r in own)
         assert not {"src_ip", "password", "_bad"} & set(stored.columns)
     rejected = spark.read.parquet(f"{tmp_path}/rejected.parquet").collect()
     assert [(r.line_no, r.reason) for r in rejected] == [(key.line_no, "out of range: source_port")]
-    http = spark.read.parquet(f"{tmp_path}/http_events.parquet")
+    http = stored_table(spark, str(tmp_path), "http_events")
     assert 0 < http.where("is_exploit = 1 and exploit_type <> ''").count() < http.count()
     again = load_event_store(spark, tables, lines, str(tmp_path)).collect()
     assert sorted(map(str, again)) == sorted(map(str, first))
@@ -43,7 +43,7 @@ def written(spark, job, data_dir, purpose):
 
 def test_session_details_are_stored_as_returned(spark, sf001):
     root, rows = written(spark, ingest.build_ssh_events, sf001, "event-store-")
-    stored = spark.read.parquet(f"{root}/ssh_events.parquet").select(*rows[0].asDict())
+    stored = stored_table(spark, root, "ssh_events").select(*rows[0].asDict())
     assert sorted(map(str, stored.collect())) == sorted(map(str, rows))
 
 

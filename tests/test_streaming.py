@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lurelake.operators import behaviour as B
-from lurelake.plans import ingest
+from lurelake.operators import signatures as S
+from lurelake.plans import ingest, streams
 from lurelake.plans.common import PSEUDONYM_KEY
 from lurelake.sources import logs
 from lurelake.sources.tables import read_table
@@ -72,24 +73,54 @@ def test_scan_stream_equals_batch_over_out_of_order_files(spark, sf001):
                 shutil.copyfile(f"{work}/src/part-{i}/{f}", f"{source}/part-{i}.parquet")
     stream = stream_parquet(spark, source, RAW_LOG_SCHEMA)
 
-    def prepare(batch):
-        return logs.parse_conn_log(batch)
-
-    def compute(history):
-        return B.dedupe_notices(B.detect_telnet_scans(history, PSEUDONYM_KEY))
-
     # Allowing 100 days of lateness means no row is too late: the result must equal the batch job.
-    late, horizon = dt.timedelta(days=100), dt.timedelta(minutes=2)
-    detectors.run_finalizing(spark, stream, prepare, ["orig_h"], compute, f"{work}/state", f"{work}/ckpt",
-                             late, horizon)
-    detectors.finish(spark, f"{work}/state", ["orig_h"], compute, late, horizon)
+    detectors.run_finalizing(spark, stream, streams.SCANS, f"{work}/state", f"{work}/ckpt", dt.timedelta(days=100))
+    detectors.finish(spark, f"{work}/state", streams.SCANS)
     got = detectors.results(spark, f"{work}/state")
-    want = compute(logs.parse_conn_log(read_table(spark, sf001, "conn_log")))
+    want = B.dedupe_notices(B.detect_telnet_scans(logs.parse_conn_log(read_table(spark, sf001, "conn_log")), PSEUDONYM_KEY))
     cols = ["uid", "timestamp", "source_ip_anon", "conn_count", "note", "period_start"]
     assert rows(got, cols) == rows(want, cols)
     assert got.count() == got.select("uid").distinct().count()
 
 
+def test_streams_in_time_order_forget_old_rows_and_equal_batch(spark, sf001, tmp_path):
+    def arrive(df, name, time):
+        """Days 1 to 20, to 40 and on come in one file each; the second run resumes after the first."""
+        days = F.datediff(F.to_date(time), F.lit("2026-03-01"))
+        parts = [df.where(days <= 20), df.where((days > 20) & (days <= 40)), df.where(days > 40)]
+        for k, part in enumerate(parts):
+            part.coalesce(1).write.parquet(f"{tmp_path}/{name}-{k}")
+            (made,) = [f for f in os.listdir(f"{tmp_path}/{name}-{k}") if f.endswith(".parquet")]
+            os.makedirs(f"{tmp_path}/{name}", exist_ok=True)
+            shutil.copyfile(f"{tmp_path}/{name}-{k}/{made}", f"{tmp_path}/{name}/{k}.parquet")
+            yield k
+
+    conns = read_table(spark, sf001, "conn_log")
+    traffic = read_table(spark, sf001, "traffic")
+    suppressions = read_table(spark, sf001, "alert_suppressions")
+    rules = S.PACK_A + S.PACK_B
+    scans = B.dedupe_notices(B.detect_telnet_scans(logs.parse_conn_log(conns), PSEUDONYM_KEY))
+    jobs = {
+        "conns": (conns, F.timestamp_seconds(F.split("line", "\t")[0].try_cast("double")), streams.SCANS, scans),
+        "traffic": (traffic, F.col("timestamp"), streams.signature_detector(rules, suppressions),
+                    S.detect(traffic, rules, suppressions, PSEUDONYM_KEY)),
+    }
+    for name, (df, time, detector, want) in jobs.items():
+        state, kept = f"{tmp_path}/{name}-state", []
+        for _ in arrive(df, name, time):
+            stream = stream_parquet(spark, f"{tmp_path}/{name}", df.schema)
+            detectors.run_finalizing(spark, stream, detector, state, f"{tmp_path}/{name}-ckpt", dt.timedelta(days=1))
+            slot = max((0, 1), key=lambda k: os.path.exists(f"{state}/state-{k}/progress") and spark.read.parquet(f"{state}/state-{k}/progress").first().batch)
+            left = spark.read.parquet(f"{state}/state-{slot}/rows")
+            first, last = left.agg(F.min("timestamp"), F.max("timestamp")).first()
+            kept.append(left.count())
+            assert last - first <= dt.timedelta(days=1, minutes=1)
+        detectors.finish(spark, state, detector)
+        got = detectors.results(spark, state)
+        assert rows(got, want.columns) == rows(want, want.columns)
+        assert max(kept) < detector.prepare(df).count() / 5
+
+
 def test_resuming_a_finished_stream_writes_no_result_twice(spark):
     work = tempfile.mkdtemp(prefix="finish-test-")
     source = f"{work}/source"
@@ -105,11 +136,14 @@ def test_resuming_a_finished_stream_writes_no_result_twice(spark):
                 shutil.copyfile(f"{work}/{name}/{f}", f"{source}/{name}.parquet")
 
     def run():
-        late, horizon = dt.timedelta(minutes=10), dt.timedelta(minutes=1)
+        def same(df):
+            return df
+
+        detector = detectors.Detector(same, same, lambda df: df.withColumn("expires", F.lit(None).cast("timestamp")),
+                                      lambda df: df.drop("expires"))
         stream = stream_parquet(spark, source, "k string, timestamp timestamp, minute int")
-        detectors.run_finalizing(spark, stream, lambda b: b, ["k"], lambda h: h, f"{work}/state", f"{work}/ckpt",
-                                 late, horizon)
-        detectors.finish(spark, f"{work}/state", ["k"], lambda h: h, late, horizon)
+        detectors.run_finalizing(spark, stream, detector, f"{work}/state", f"{work}/ckpt", dt.timedelta(minutes=10))
+        detectors.finish(spark, f"{work}/state", detector)
         return sorted(r.minute for r in detectors.results(spark, f"{work}/state").collect())
 
     arrive("first", 0, 5, 20)
