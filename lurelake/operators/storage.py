@@ -10,7 +10,6 @@ the staged rows. Partitions without changes are not touched.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,9 +124,6 @@ def write_events(df: DataFrame, path: str) -> None:
     write_partitioned(df, path, ["timestamp"])
 
 
-EVENT_TABLES = ["events", "ssh_events", "http_events", "ids_alerts", "downloaded_files"]
-
-
 def _replace_dates(kept: DataFrame, path: str, dates: list[dt.date]) -> None:
     """Put ``kept`` in the place of all rows of ``dates``; a date without rows gets an empty file."""
     if not dates:
@@ -170,8 +166,3 @@ def enforce_retention(spark: SparkSession, path: str, as_of: dt.datetime, days:
     dates = sorted(r[0] for r in expired.collect())  # at most one row per day
     _replace_dates(apply_retention(old.where(F.col("event_date").isin(dates)), as_of, days), path, dates)
     return dates
-
-
-def for_each_table(root: str, rewrite: Callable[[str], list[dt.date]]) -> dict[str, list[dt.date]]:
-    """Apply ``rewrite``, an erasure or retention run, to each event table below ``root``."""
-    return {name: rewrite(table_path(root, name)) for name in EVENT_TABLES}
