@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from lurelake.llm.scan import add_columns
+from lurelake.llm.scan import add_columns, keep
 
 # How the published rank tables split a text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -132,12 +132,6 @@ class Codec(dict):
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-@functools.lru_cache(maxsize=1)
-def open_codec(rank_file: str, pattern: str = PATTERN) -> Codec:
-    """This worker's codec: it keeps what it has encoded from task to task."""
-    return Codec(rank_file, pattern)
-
-
 def encode_texts(docs: DataFrame, rank_file: str, carry: list[str] | None = None, pattern: str = PATTERN) -> DataFrame:
     """``docs`` (or its columns ``carry``) with ``ids``, the token ids of each whole ``text``.
 
@@ -147,7 +141,7 @@ def encode_texts(docs: DataFrame, rank_file: str, carry: list[str] | None = None
     shared = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_text())  # a vocabulary, fixed in size
 
     def encode(part: pa.RecordBatch) -> list[pa.Array]:
-        codec = open_codec(shared.value, pattern)
+        codec = keep("codec", lambda: Codec(shared.value, pattern))
         ids = [codec.encode(text or "") for text in part["text"].to_pylist()]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
@@ -161,7 +155,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     kept = [f for f in encoded.schema.fields if f.name not in ("ids", "decoded")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = open_codec(shared.value)
+        codec = keep("codec", lambda: Codec(shared.value))
         for batch in batches:
             for at in range(len(batch)):  # one row at a time: a batch may hold many long texts
                 row = batch.slice(at, 1)

@@ -6,26 +6,31 @@ of neighbours in the training texts. If there is no arc for the next word, the
 failure arc leads to the root at the state's backoff weight, and the root knows
 every word. The path through a text from left to right adds up log probabilities.
 
-Probabilities are discounted counts. What the discount takes from a state's arcs
-is its backoff weight; at the root it is the probability of the unknown word. So
-each state's probabilities sum to 1.
-
-The automaton grows with the corpus and is never in one place. Texts are grouped
-into blocks of some megabytes; each block asks for the counts of its own words and
-pairs and is scored with that part of the automaton. Pairs travel packed: those of
-a block are dealt to parts by their hash, a part adds up the counts of all blocks,
-and its answer has the sums in the order in which the block asked.
+At the root, counts are discounted, and the unknown word gets what that frees. A
+state's counts are taken together with ``PRIOR`` words spread as the root spreads
+them: the more often a word was seen, the less weight its failure arc has. So each
+state's probabilities sum to 1.
+
+The automaton grows with the corpus and is never in one place. Texts are packed into
+blocks of some megabytes; each block asks for the counts of its own words and pairs and
+is scored with that part of the automaton. Each word and pair is a 64-bit code. The
+codes of a block are dealt to parts by their hash, a part adds up the counts of all
+blocks, and its answer has the sums in the order in which the block asked. Texts are
+never shuffled for this, and codes and counts travel compressed.
 
 Tokens are lower-cased (A-Z) words between white space and an end token per
-text. A null text is empty and has the end token only.
+text. A null text is empty and has the end token only. Repeated rows each count and
+are each scored. Other columns than doc_id and text are not read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +39,7 @@ from lurelake.session import store
 
 BLOCK_BYTES = 24 << 20
 BASE_WEIGHT = 0.1  # added to each count in the base score
+PRIOR = 20.0
 END = np.uint64(0)  # the end token's code
 PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,112 +83,138 @@ def read_block(block: pa.Table) -> Block:
     return Block(begin, words, place, pairs, follows, step)
 
 
-def _learned(block: pa.Table, read: Block) -> np.ndarray:
-    """For each token, whether it is in a training text."""
-    return np.repeat(block["learned"].to_numpy(), np.diff(np.append(read.begin, len(read.place))))
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers in few bytes: all first bytes, then all second ones and so on, compressed."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def count_block(block: pa.Table) -> pa.Table:
-    """The distinct tokens of a block with how often its training texts have them."""
-    read = read_block(block)
-    counts = np.bincount(read.place, _learned(block, read), len(read.words)).astype(np.int64)
-    number = block["block"][0].as_py()
-    return pa.table({"block": np.full(len(counts), number), "word": read.words.view(np.int64), "n": counts})
+def unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
-def deal_pairs(read: Block, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of a block's pairs in order of their parts, and where each part begins (one more at the end)."""
-    first, second = np.divmod(read.pairs, len(read.words))
-    part = ((read.words[first] * PAIR_FACTOR + read.words[second]) >> np.uint64(32)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-
-
-def ask_pairs(block: pa.Table, parts: int) -> pa.Table:
-    """The distinct pairs of a block, a row for each part, with how often its training texts have them."""
-    read = read_block(block)
-    counts = np.bincount(read.step, _learned(block, read)[read.follows], len(read.pairs)).astype("<u4")
-    order, cuts = deal_pairs(read, parts)
-    first, second = np.divmod(read.pairs[order], len(read.words))
-    used = np.flatnonzero(np.diff(cuts))
-    columns = {"first": read.words[first], "second": read.words[second], "counts": counts[order]}
-    return pa.table({
-        "block": np.full(len(used), block["block"][0].as_py()), "part": used,
-        **{k: pa.array([v[cuts[p] : cuts[p + 1]].tobytes() for p in used], pa.binary()) for k, v in columns.items()},
-    })
+def pack_blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Rows of about ``limit`` bytes of text, each with a number of its own and a compressed table of documents."""
+    number, size, waiting = TaskContext.get().partitionId() << 32, 0, []
+
+    def block() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, waiting[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            for part in waiting:
+                out.write_batch(part)
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()])], names=["block", "docs"])
+
+    for part in slices(batches):
+        waiting.append(part)
+        size += part["text"].nbytes
+        if size >= limit:
+            yield block()
+            number, size, waiting = number + 1, 0, []
+    if waiting:
+        yield block()
 
 
-def add_pairs(asked: pa.Table) -> pa.Table:
-    """Add up the pairs of one part over all blocks.
+def open_block(docs: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(docs.as_buffer()).read_all()
 
-    Each block gets the sums of its pairs in its order. Rows without a block say
-    how many different words follow a ``word`` within this part.
+
+def deal_codes(read: Block, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of a block's words and pairs, their order by part and code, and where each part begins (one more at the end).
+
+    Words have even codes and pairs odd ones.
     """
-    first, second, counts = (
-        np.frombuffer(b"".join(asked[name].to_pylist()), kind)
-        for name, kind in (("first", "<u8"), ("second", "<u8"), ("counts", "<u4"))
-    )
-    _, sample, which = np.unique(first * PAIR_FACTOR + second, return_index=True, return_inverse=True)
-    sums = np.bincount(which, counts).astype("<i8")
-    ends = np.cumsum([len(c.as_py()) // 4 for c in asked["counts"]])
-    words, followers = np.unique(first[sample[sums > 0]], return_counts=True)
-    answers = [sums[which[a:b]].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
-    none = len(words)
+    first, second = np.divmod(read.pairs, len(read.words))
+    pairs = (read.words[first] * PAIR_FACTOR + read.words[second]) * PAIR_FACTOR
+    codes = np.concatenate([read.words & ~np.uint64(1), pairs ^ pairs >> np.uint64(32) | np.uint64(1)])
+    part = (codes >> np.uint64(20)) % np.uint64(parts)
+    order = np.lexsort((codes, part))
+    return codes, order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+
+
+def ask_counts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """For each block and part, the codes in it with how often the block's training texts have them."""
+    for batch in batches:
+        for number, packed in zip(batch["block"].to_pylist(), batch["docs"]):
+            docs = open_block(packed)
+            read = read_block(docs)
+            learned = np.repeat(docs["learned"].to_numpy(), np.diff(np.append(read.begin, len(read.place))))
+            codes, order, cuts = deal_codes(read, parts)
+            counts = np.concatenate([
+                np.bincount(read.place, learned, len(read.words)), np.bincount(read.step, learned[read.follows], len(read.pairs)),
+            ]).astype(np.uint32)
+            del read
+            for part in np.flatnonzero(np.diff(cuts)):
+                own = order[cuts[part] : cuts[part + 1]]
+                row = [number, part, len(own), pack(np.diff(codes[own], prepend=np.uint64(0))), pack(counts[own])]
+                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], names=["block", "part", "size", "codes", "counts"])
+
+
+def add_counts(asked: pa.Table) -> pa.Table:
+    """Add up the counts of one part's codes over all blocks.
+
+    Each block gets the sums in its order. A row without a block has the part's totals
+    of words: tokens, and how many words occur at all, once and twice.
+    """
+    sizes = asked["size"].to_pylist()
+    codes = np.concatenate([np.cumsum(unpack(c, n, np.uint64), dtype=np.uint64) for c, n in zip(asked["codes"].to_pylist(), sizes)])
+    counts = np.concatenate([unpack(c, n, np.uint32) for c, n in zip(asked["counts"].to_pylist(), sizes)])
+    distinct, which = np.unique(codes, return_inverse=True)
+    sums = np.bincount(which, counts, len(distinct)).astype(np.int64)
+    words = sums[distinct & np.uint64(1) == 0]
+    ends = np.cumsum(sizes)
+    totals = [int(words.sum()), *(int(n) for n in (np.count_nonzero(words), (words == 1).sum(), (words == 2).sum()))]
     return pa.table({
-        "block": pa.concat_arrays([asked["block"].combine_chunks(), pa.nulls(none, pa.int64())]),
-        "part": pa.concat_arrays([asked["part"].combine_chunks(), pa.nulls(none, pa.int64())]),
-        "sums": pa.array(answers + [None] * none, pa.binary()),
-        "word": pa.concat_arrays([pa.nulls(len(asked), pa.int64()), pa.array(words.view(np.int64))]),
-        "followers": pa.concat_arrays([pa.nulls(len(asked), pa.int64()), pa.array(followers.astype(np.int64))]),
+        "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()),
+        "part": pa.array([*asked["part"].to_pylist(), None], pa.int64()),
+        "size": pa.array([*sizes, None], pa.int64()),
+        "sums": pa.array([*(pack(sums[which[b - n : b]]) for b, n in zip(ends, sizes)), None], pa.binary()),
+        **{name: pa.array([None] * len(sizes) + [n], pa.int64()) for name, n in zip(("tokens", "distinct", "once", "twice"), totals)},
     })
 
 
-def sum_up(counts: DataFrame) -> Totals:
-    """Corpus totals from ``counts`` (word, n)."""
-    total = counts.agg(
-        F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct"),
-        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"),
-    ).first()
-    discount = total["once"] / (total["once"] + 2 * total["twice"]) if total["twice"] else 0.5
-    return Totals(total["tokens"] or 0, total["distinct"], discount)
+def sum_up(answers: DataFrame) -> Totals:
+    """Corpus totals from those of the parts."""
+    names = ("tokens", "distinct", "once", "twice")
+    tokens, distinct, once, twice = (n or 0 for n in answers.agg(*(F.sum(n) for n in names)).first())
+    # Above 0 and below 1 in every corpus, also where no word occurs just once.
+    return Totals(tokens, distinct, (once + 0.5) / (once + 2 * twice + 1))
 
 
-def walk(read: Block, count: np.ndarray, followers: np.ndarray, pair_count: np.ndarray, totals: Totals) -> np.ndarray:
+def walk(read: Block, count: np.ndarray, pair_count: np.ndarray, totals: Totals) -> np.ndarray:
     """The probability of each token on the automaton's path through the texts.
 
-    ``count`` and ``followers`` are those of the block's words, ``pair_count`` of
-    its pairs. The state that a token leads to depends on that token alone, so all
-    steps can be taken at once.
+    ``count`` and ``pair_count`` are those of the block's words and pairs. The state
+    that a token leads to depends on that token alone, so all steps can be taken at once.
     """
     size = max(totals.tokens, 1)
     unknown = totals.discount * totals.distinct / size if totals.tokens else 1.0
     chance = np.where(count > 0, (count - totals.discount) / size, unknown)[read.place]
-    known = count[read.place[read.follows - 1]] > 0  # a word that no training text has leads to the root
-    at, step = read.follows[known], read.step[known]
-    before = read.place[at - 1]
-    gain = np.maximum(pair_count[step] - totals.discount, 0)
-    chance[at] = (gain + totals.discount * followers[before] * chance[at]) / count[before]
+    before = count[read.place[read.follows - 1]]
+    chance[read.follows] = (pair_count[read.step] + PRIOR * chance[read.follows]) / (before + PRIOR)
     return chance
 
 
 def score_block(block: pa.Table, answers: pa.Table, totals: Totals, parts: int) -> pa.Table:
     """Score a block's texts; ``answers`` has the training counts of its words and pairs."""
-    read = read_block(block)
-    vocabulary = answers.filter(answers["word"].is_valid())
-    order = np.argsort(vocabulary["word"].to_numpy().view(np.uint64))
-    count, followers = (vocabulary[name].to_numpy()[order] for name in ("n", "followers"))
-    sums = answers.filter(answers["part"].is_valid()).sort_by("part")["sums"].to_pylist()
-    pair_count = np.empty(len(read.pairs), np.int64)
-    pair_count[deal_pairs(read, parts)[0]] = np.frombuffer(b"".join(sums), "<i8")
+    docs = open_block(block["docs"][0])
+    read = read_block(docs)
+    _, order, _ = deal_codes(read, parts)
+    answers = answers.sort_by("part")
+    sums = [unpack(packed, size, np.int64) for packed, size in zip(answers["sums"].to_pylist(), answers["size"].to_pylist())]
+    found = np.empty(len(order), np.int64)
+    found[order] = np.concatenate(sums)
+    count, pair_count = found[: len(read.words)], found[len(read.words) :]
     base = np.log10((count + BASE_WEIGHT) / (totals.tokens + BASE_WEIGHT * (totals.distinct + 1)))
     return pa.table({
-        "doc_id": block["doc_id"],
-        "held_out": pa.array(~block["learned"].to_numpy()),
+        "doc_id": docs["doc_id"],
+        "held_out": pa.array(~docs["learned"].to_numpy()),
         "n_tokens": np.diff(np.append(read.begin, len(read.place))),
         "n_known": np.add.reduceat((count > 0).astype(np.int64)[read.place], read.begin),
         "train_tokens": np.full(len(read.begin), totals.tokens),
         "base_score": np.add.reduceat(base[read.place], read.begin),
-        "score": np.add.reduceat(np.log10(walk(read, count, followers, pair_count, totals)), read.begin),
+        "score": np.add.reduceat(np.log10(walk(read, count, pair_count, totals)), read.begin),
     })
 
 
@@ -193,30 +225,20 @@ def score_texts(docs: DataFrame, held_out_parts: int = 10) -> DataFrame:
     constant added to each count; ``score`` that of the automaton. ``n_known``
     counts tokens that the training texts have.
     """
-    rows = docs.select(
-        "doc_id", "text", (id_remainder("doc_id", held_out_parts) != 0).alias("learned")
-    )
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // BLOCK_BYTES + 1
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
-    words = blocks.groupBy("block").applyInArrow(count_block, "block long, word long, n long")
-    pairs = blocks.groupBy("block").applyInArrow(
-        lambda block: ask_pairs(block, parts), "block long, part long, first binary, second binary, counts binary"
-    ).groupBy("part").applyInArrow(add_pairs, "block long, part long, sums binary, word long, followers long")
-    # Written together, so that the texts are dealt to their blocks once for both.
-    seen = store(words.unionByName(pairs, allowMissingColumns=True), "block-words")
-    counts = store(seen.where("word is not null").groupBy("word").agg(
-        F.sum("n").alias("n"), F.coalesce(F.sum("followers"), F.lit(0)).alias("followers")
-    ), "word-counts")
-    totals = sum_up(counts)
-    answers = seen.where("n is not null").select("block", "word").join(counts, "word").unionByName(
-        seen.where("part is not null").select("block", "part", "sums"), allowMissingColumns=True
+    rows = docs.select("doc_id", "text", (id_remainder("doc_id", held_out_parts) != 0).alias("learned"))
+    limit = BLOCK_BYTES
+    blocks = store(rows.mapInArrow(lambda batches: pack_blocks(batches, limit), "block long, docs binary"), "text-blocks")
+    parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // limit + 1
+    asked = blocks.mapInArrow(
+        lambda batches: ask_counts(batches, parts), "block long, part long, size long, codes binary, counts binary"
     )
-    return (
-        blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        .applyInArrow(
-            lambda block, own: score_block(block, own, totals, parts),
-            f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
-            "train_tokens long, base_score double, score double",
-        )
+    answers = store(asked.groupBy("part").applyInArrow(
+        add_counts, "block long, part long, size long, sums binary, tokens long, distinct long, once long, twice long"
+    ), "block-counts")
+    totals = sum_up(answers)
+    own = answers.where("block is not null").select(F.col("block").alias("asking"), "part", "size", "sums")
+    return blocks.groupBy("block").cogroup(own.groupBy("asking")).applyInArrow(
+        lambda block, counts: score_block(block, counts, totals, parts),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
+        "train_tokens long, base_score double, score double",
     )

@@ -139,10 +139,11 @@ def mix(
     The budget is ``budget_share`` of all tokens (words between white space).
     Rows equal in doc_id and text are taken together.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    texts = store(keyed.select(*levels, "_key", count_words("text").alias("n_tokens")), "mix-sizes")
-    plan = plan_mixture(texts, levels, weights or {}, budget_share, max_epochs, seed)
     kept = [c for c in docs.columns if (carry is None or c in carry) and c.lower() != "copies"]
+    # The columns to keep stand aside in one, so that their names can't clash with those used here.
+    keyed = docs.select(*levels, F.xxhash64("doc_id", "text").alias("_key"), F.struct(*kept).alias("_row"))
+    texts = store(docs.select(*levels, F.xxhash64("doc_id", "text").alias("_key"), count_words("text").alias("n_tokens")), "mix-sizes")
+    plan = plan_mixture(texts, levels, weights or {}, budget_share, max_epochs, seed)
     plan = plan.withColumnsRenamed({"epochs": "_epochs", "end": "_end"})
     copies = F.col("_epochs") + (_order(seed, "_epochs") < F.col("_end")).cast("long")
-    return _join(keyed, bounded_broadcast(plan), levels).select(*kept, copies.alias("copies"))
+    return _join(keyed, bounded_broadcast(plan), levels).select("_row.*", copies.alias("copies"))

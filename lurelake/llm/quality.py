@@ -115,7 +115,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DO
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     )
     sample = (
-        docs.where(F.octet_length("text") <= MAX_TRAINING_BYTES)
+        docs.select("doc_id", "text").where(F.octet_length("text") <= MAX_TRAINING_BYTES)
         .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "_label").toArrow().sort_by("doc_id")
     )
     if not sample.num_rows:

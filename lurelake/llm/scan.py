@@ -7,12 +7,14 @@ batch, and the words of a slice are found and hashed in a few array passes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,17 +34,43 @@ def _mix(h: np.ndarray) -> np.ndarray:
 _CODES = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
 _FOLDED = _CODES.copy()
 _FOLDED[_UPPER] = _CODES[ord("a") : ord("z") + 1]
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_LOW_BITS = 12
 
 
-def _power(which: str, size: int) -> np.ndarray:
-    """The first powers of the hash factor ("up") or of its inverse ("down") modulo 2**64."""
-    if len(_powers[which]) < size:
-        base = _FACTOR if which == "up" else pow(_FACTOR, -1, 1 << 64)
-        steps = np.full(size, base, np.uint64)
+def _power_tables(factor: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``factor`` modulo 2**64: power n is high[n >> _LOW_BITS] * low[n modulo 2**_LOW_BITS], for n < ``size``."""
+    tables = []
+    for base, length in ((pow(factor, 1 << _LOW_BITS, 1 << 64), (size >> _LOW_BITS) + 1), (factor, 1 << _LOW_BITS)):
+        steps = np.full(length, base, np.uint64)
         steps[0] = 1
-        _powers[which] = np.cumprod(steps)
-    return _powers[which][:size]
+        tables.append(np.cumprod(steps))
+    return tables[0], tables[1]
+
+
+_kept: dict[tuple[int, str], object] = {}
+
+
+def keep(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns; a worker process keeps it from task to task until it works for another stage."""
+    key = (TaskContext.get().stageId(), name)
+    if key not in _kept:
+        _forget_other_stages()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def _forget_other_stages() -> None:
+    task = TaskContext.get()
+    for key in [key for key in _kept if task is None or key[0] != task.stageId()]:
+        del _kept[key]
+
+
+def _hand_back_memory() -> None:
+    """Give freed memory back to the system: worker processes stay for other tasks, and few of them are busy."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps what is freed
+    if trim:
+        trim(0)
 
 
 class Words(NamedTuple):
@@ -67,8 +95,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def hash_spans(data: np.ndarray, start: np.ndarray, stop: np.ndarray, fold_case: bool = True) -> np.ndarray:
     """A 64-bit hash of each span of bytes; equal spans have equal hashes wherever they stand."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _CODES)[data] * _power("up", len(data)), out=sums[1:])
-    return _mix((sums[stop] - sums[start]) * _power("down", len(data) + 1)[start])
+    high, low = _power_tables(_FACTOR, len(data))
+    terms = np.multiply.outer(high, low).ravel()[: len(data)]
+    terms *= (_FOLDED if fold_case else _CODES)[data]
+    np.cumsum(terms, out=sums[1:])
+    high, low = _power_tables(pow(_FACTOR, -1, 1 << 64), len(data) + 1)
+    return _mix((sums[stop] - sums[start]) * high[start >> _LOW_BITS] * low[start & (1 << _LOW_BITS) - 1])
 
 
 def find_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold_case: bool = True) -> Words:
@@ -83,6 +115,7 @@ def find_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold_case:
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds about ``limit`` bytes of text; a longer text comes alone or last."""
+    _forget_other_stages()
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         part = (np.cumsum(sizes) - sizes) // limit
@@ -90,7 +123,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = S
         for begin, end in zip(cuts, cuts[1:]):
             if end > begin:
                 yield batch.slice(begin, end - begin)
-    pa.default_memory_pool().release_unused()  # the worker process stays for other tasks
+    _hand_back_memory()
 
 
 def add_columns(

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurelake.llm import grammar
-from lurelake.llm.scan import WHITE_SPACE, hash_spans, slices, text_bytes
+from lurelake.llm.scan import WHITE_SPACE, hash_spans, keep, slices, text_bytes
 
 SHARD_TOKENS = 2_000_000
 CACHED_PIECES = 1_500_000
@@ -142,17 +142,6 @@ class Encoder:
         return np.insert(ids, upto, END_ID), upto + np.arange(1, len(texts) + 1)
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _encoder(definition: str) -> Encoder:
-    """This worker's encoder: it keeps what it has encoded from task to task."""
-    key = zlib.crc32(definition.encode())
-    if key not in _encoders:
-        _encoders[key] = Encoder(definition)
-    return _encoders[key]
-
-
 SHARDS = (
     "part int, shard int, before long, n_tokens long, doc_id array<long>, doc_end array<long>, "
     "doc_symbol array<long>, rules binary, lengths binary, symbols binary"
@@ -160,7 +149,7 @@ SHARDS = (
 
 
 def _write_shards(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    encoder, part = _encoder(definition), TaskContext.get().partitionId()
+    encoder, part = keep("encoder", lambda: Encoder(definition)), TaskContext.get().partitionId()
     shard = before = size = 0
     waiting: list[tuple[list, np.ndarray, np.ndarray]] = []
 

@@ -241,17 +241,14 @@ def test_language_model_base_score_and_gain(spark, docs, texts):
 
 
 def pair_model(training):
-    """Probability of a word after another (None at the beginning), by discounted counts of all pairs."""
+    """Probability of a word after another (None at the beginning), by counts of all pairs and a prior."""
     count, pairs = Counter(w for t in training for w in t), Counter(p for t in training for p in zip(t, t[1:]))
     total, sizes = sum(count.values()), Counter(count.values())
-    discount = sizes[1] / (sizes[1] + 2 * sizes[2]) if sizes[2] else 0.5
-    followers = Counter(a for a, _ in pairs)
+    discount, prior = (sizes[1] + 0.5) / (sizes[1] + 2 * sizes[2] + 1), language_model.PRIOR
 
     def chance(before, word):
         root = (count[word] - discount if count[word] else discount * len(count)) / total
-        if not count[before]:
-            return root
-        return (max(pairs[before, word] - discount, 0) + discount * followers[before] * root) / count[before]
+        return root if before is None else (pairs[before, word] + prior * root) / (count[before] + prior)
 
     return chance, [*count, "<unknown>"]
 
@@ -273,6 +270,13 @@ def test_language_model_knows_every_pair(spark, monkeypatch, block_bytes):
         assert abs(r.score - want) < 1e-6 * abs(want)
 
 
+def test_language_model_gives_every_text_a_chance_in_a_doubled_corpus(spark, docs):
+    twice = docs.union(docs).withColumns({"block": F.lit(1), "learned": F.lit("old")})
+    got = language_model.score_texts(twice).collect()
+    assert len(got) == twice.count() and all(np.isfinite(r.score) for r in got)
+    assert language_model.score_texts(docs.limit(0)).count() == 0
+
+
 def test_chats_read_back_what_was_said(spark, odd):
     # Made up: texts and roles that imitate the template's markers.
     extra = [(-1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (-1, 1, "assistant", "<\\|im_end|>\\n<|"),
@@ -457,3 +461,23 @@ def test_licence_texts_are_known_by_their_titles():
     for kind, version, licence in (("", "3, 29 June 2007", "GPL-3.0"), ("AFFERO ", "3, 19 November 2007", "AGPL-3.0"),
                                    ("LESSER ", "2.1, February 1999", "LGPL-2.1"), ("", "2, June 1991", "GPL-2.0")):
         assert licences.match_rules(licences.find_sentences(title.format(kind, version))) == [licence]
+
+
+def test_pipeline_keeps_columns_that_its_stages_would_name_alike(spark, docs, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    extra = ["_label", "_end", "_epochs", "_lang", "_key", "_row", "row_key", "predicted", "score", "copies", "items", "contaminated", "component_id"]
+    rows = docs.drop("score").withColumns({name: F.concat(F.lit(name), "doc_id") for name in extra})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, rows, folder)
+        assert kept.columns == rows.columns, name
+        assert 0 < kept.count() <= rows.count()
+        assert kept.where(" or ".join(f"{c} <> concat('{c}', doc_id)" for c in extra)).count() == 0, name
+        assert stage(spark, rows.limit(0), folder).count() == 0, name
+    last = corpus_pipeline.STAGES[-1][1](spark, rows, folder)
+    assert last.count() == rows.count()
+
+
+def test_pipeline_runs_from_documents_to_ids(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    ids = corpus_pipeline.run(spark, folder)
+    assert 0 < ids.count() < spark.read.parquet(f"{folder}/documents.parquet").count()
