@@ -24,6 +24,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -35,6 +36,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REMEMBERED = 800_000  # matches whose ids a worker keeps at a time
 CUT = re.compile(r"(?<=\S)(?= )")  # no match of the pattern reaches across
 CUT_CHARACTERS = 1_000_000
+DECODED_IDS = 500_000  # about how many are decoded at a time
 IDS_FIELD = T.StructField("ids", T.ArrayType(T.IntegerType(), containsNull=False))
 
 
@@ -45,8 +47,10 @@ class Codec(dict):
         super().__init__()
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.words = [0] * ((max(self.tokens) >> 8) + 1)
+        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
+        self.words = [0] * ((len(self.tokens) >> 8) + 1)
         self.bit = [1 << k for k in range(max(256, len(self.words)))]
         self.pattern = regex.compile(pattern)
 
@@ -65,31 +69,26 @@ class Codec(dict):
         buckets: dict[int, list[int]] = {}
         numbers = list if size < 1_000 else functools.partial(array, "i")
         before, after = numbers(range(-1, size)), numbers(range(1, size + 2))
-        waiting = numbers(find(piece[at : at + 2], -1) for at in range(size - 1))  # the rank under which a position waits
+        waiting = numbers([find(piece[at : at + 2], -1) for at in range(size - 1)])  # the rank under which a position waits
         waiting.extend((-1, -1))
-        changed = range(size - 1)  # at first, every pair of bytes
-        while changed or top:
-            for at in changed:
-                rank = waiting[at]
-                if rank < 0:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], at)
-                else:
-                    buckets[rank] = [at]
-                    word = rank >> 8
-                    words[word] |= bit[rank & 255]
-                    top |= bit[word]
-            changed = ()
-            if not top:
-                break
+        for at, rank in enumerate(waiting):
+            if rank in buckets:
+                buckets[rank].append(at)
+            elif rank >= 0:
+                buckets[rank] = [at]
+                words[rank >> 8] |= bit[rank & 255]
+                top |= bit[rank >> 8]
+        while top:
             lowest = top & -top
             word = lowest.bit_length() - 1
             bits = words[word]
             rest = bits & bits - 1
             rank = (word << 8) + (bits ^ rest).bit_length() - 1
-            at = heappop(buckets[rank])
-            if not buckets[rank]:
+            bucket = buckets[rank]
+            if len(bucket) > 1:
+                at = heappop(bucket)
+            else:
+                at = bucket[0]
                 del buckets[rank]
                 words[word] = rest
                 if not rest:
@@ -99,12 +98,18 @@ class Codec(dict):
             gone = after[at]
             after[at] = end = after[gone]
             left, before[end], waiting[gone] = before[at], at, -1
-            waiting[at] = find(piece[at : after[end]], -1) if end < size else -1
-            if left < 0:
-                changed = (at,)
-            else:
-                waiting[left] = find(piece[left:end], -1)
-                changed = (at, left)
+            waiting[at] = rank = find(piece[at : after[end]], -1) if end < size else -1
+            while True:  # for this position, then for the one to its left
+                if rank in buckets:
+                    heappush(buckets[rank], at)
+                elif rank >= 0:
+                    buckets[rank] = [at]
+                    words[rank >> 8] |= bit[rank & 255]
+                    top |= bit[rank >> 8]
+                if left < 0:
+                    break
+                waiting[left] = rank = find(piece[left:end], -1)
+                at, left = left, -1
         ids, at = [], 0
         while at < size:
             ids.append(find(piece[at : after[at]]))
@@ -157,9 +162,16 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = keep("codec", lambda: Codec(shared.value))
         for batch in batches:
-            for at in range(len(batch)):  # one row at a time: a batch may hold many long texts
-                row = batch.slice(at, 1)
-                decoded = pa.array([codec.decode(row["ids"][0].as_py() or [])], pa.binary())
-                yield pa.RecordBatch.from_arrays([row[f.name] for f in kept] + [decoded], names=[*(f.name for f in kept), "decoded"])
+            ids = batch["ids"].flatten().to_numpy()
+            ends = np.cumsum(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy(zero_copy_only=False))
+            begin = 0
+            while begin < len(batch):  # a few rows at a time: a batch may hold many long texts
+                start = ends[begin - 1] if begin else 0
+                end = max(begin + 1, int(np.searchsorted(ends, start + DECODED_IDS)))
+                cuts = [start, *ends[begin:end].tolist()]
+                decoded = pa.array([codec.decode(ids[x:y].tolist()) for x, y in zip(cuts, cuts[1:])], pa.binary())
+                part = batch.slice(begin, end - begin)
+                yield pa.RecordBatch.from_arrays([part[f.name] for f in kept] + [decoded], names=[*(f.name for f in kept), "decoded"])
+                begin = end
 
     return encoded.mapInArrow(decode, T.StructType([*kept, T.StructField("decoded", T.BinaryType())]))

@@ -39,7 +39,7 @@ from lurelake.session import store
 
 BLOCK_BYTES = 24 << 20
 BASE_WEIGHT = 0.1  # added to each count in the base score
-PRIOR = 20.0
+PRIOR = 300.0
 END = np.uint64(0)  # the end token's code
 PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
