@@ -13,6 +13,7 @@ doc_id are ordered by their text.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -79,6 +80,7 @@ class Encoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and threads keep memory
         self.tokenizer = Tokenizer.from_str(definition)
         # The tokenizer gives an added token its own id wherever its name stands in a text.
         names = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
