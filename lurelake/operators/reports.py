@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelake.functions.timefmt import as_of_literal, readable_quantity
+from lurelake.session import store
 
 LOGIN_EVENTS = ["cowrie.login.success", "cowrie.login.failed"]
 
@@ -189,13 +190,55 @@ def service_share(ev: DataFrame) -> DataFrame:
 NUMERIC_TYPES = {"int", "bigint", "smallint", "tinyint"}
 
 
+def count_up_to(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct values of each column in order: column_name, value, ``repeats`` and ``upto``, the rows up to that value.
+
+    Values are counted, then range-partitioned. Each part adds up its own counts,
+    and only the totals of the parts are added up in one place, so neither a
+    column nor a value has to fit in a task. Nulls are left out.
+    """
+    counts = df.unpivot([], columns, "column_name", "value").where("value is not null").groupBy(
+        "column_name", "value"
+    ).agg(F.count(F.lit(1)).alias("repeats"))
+    parts = store(
+        counts.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id()), "value-counts"
+    )
+    totals = parts.groupBy("column_name", "part").agg(F.sum("repeats").alias("total"))
+    earlier = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select("column_name", "part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("column_name", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    return parts.join(F.broadcast(before), ["column_name", "part"]).select(  # at most a row per column and part
+        "column_name", "value", "repeats", (F.col("before") + F.sum("repeats").over(within)).alias("upto")
+    )
+
+
+def quantiles(df: DataFrame, columns: list[str], shares: dict[str, float]) -> DataFrame:
+    """Exact quantiles of integer columns, interpolated linearly: column_name and a column for each of ``shares``.
+
+    Columns without a value have no row.
+    """
+    ranked = count_up_to(df, columns)
+    sizes = F.broadcast(ranked.groupBy("column_name").agg(F.max("upto").alias("n")))  # a row per column
+    found = []
+    for name, share in shares.items():
+        place = (F.col("n") - 1) * F.lit(share)  # counted from 0
+        value = F.col("value").cast("double")
+
+        def at(rank: Column) -> Column:
+            return F.max(F.when((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("repeats")), value))
+
+        found += [at(F.floor(place)).alias(f"low_{name}"), at(F.ceil(place)).alias(f"high_{name}"),
+                  F.max(place - F.floor(place)).alias(f"rest_{name}")]
+    return ranked.join(sizes, "column_name").groupBy("column_name").agg(*found).select("column_name", *(
+        (F.col(f"low_{q}") * (1 - F.col(f"rest_{q}")) + F.col(f"high_{q}") * F.col(f"rest_{q}")).alias(q) for q in shares
+    ))
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
-    """Type, non-null count, and for integer columns mean, sample deviation and quartiles.
+    """Type, non-null count, and for integer columns mean, sample deviation and exact quartiles.
 
-    One aggregation computes every statistic of every column; the single result
-    row is then turned into one row per column. Quartiles are exact and
-    interpolate linearly (``percentile``), which keeps a count per distinct
-    value, so memory follows the number of distinct values, not rows.
+    One aggregation computes every statistic but the quartiles of all columns; its
+    single row is then turned into one row per column.
     """
     aggs, rows = [], []
     for i, (name, dtype) in enumerate(df.dtypes):
@@ -208,7 +251,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
                 F.avg(value).alias(f"mean{i}"),
                 F.stddev_samp(value).alias(f"sd{i}"),
                 F.min(value).alias(f"min{i}"),
-                F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
                 F.max(value).alias(f"max{i}"),
             ]
         null = F.lit(None).cast("double")
@@ -219,12 +261,16 @@ def profile_columns(df: DataFrame) -> DataFrame:
             (F.col(f"mean{i}") if numeric else null).alias("mean"),
             (F.when(F.col(f"n{i}") >= 2, F.col(f"sd{i}")) if numeric else null).alias("stddev"),
             (F.col(f"min{i}") if numeric else null).alias("min"),
-            (F.col(f"q{i}")[0] if numeric else null).alias("q1"),
-            (F.col(f"q{i}")[1] if numeric else null).alias("median"),
-            (F.col(f"q{i}")[2] if numeric else null).alias("q3"),
             (F.col(f"max{i}") if numeric else null).alias("max"),
         ))
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    profile = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    numbers = [name for name, dtype in df.dtypes if dtype in NUMERIC_TYPES]
+    if numbers:
+        profile = profile.join(F.broadcast(quantiles(df, numbers, shares)), "column_name", "left")  # a row per column
+    else:
+        profile = profile.withColumns({q: F.lit(None).cast("double") for q in shares})
+    return profile.select("column_name", "data_type", "non_null", "mean", "stddev", "min", *shares, "max")
 
 
 def top_countries(

@@ -23,13 +23,63 @@ def _date() -> Column:
     return F.to_date("timestamp").alias("date")
 
 
-def _rows() -> Column:
-    return F.count(F.lit(1))
+# Columns that the rollups group by or count; see reduce_events.
+REDUCED_KEY = [
+    "timestamp", "dest_port", "country_code", "asn", "protocol", "honeypot_name", "source_ip_anon", "attack_tactic",
+    "attack_technique", "severity", "is_exploit", "event_type", "username", "password_hash", "payload",
+]
+
+
+def reduce_events(ev: DataFrame) -> DataFrame:
+    """Events that are alike to every rollup as one row, with their number in ``repeats``.
+
+    All rollups of these rows equal those of the events. Times are cut to the hour,
+    and values that no rollup reads are left out: user names of events other than
+    logins, password digests but for their presence, and payloads of other events
+    than exploits; the rest of the payloads are digests.
+    """
+    login = F.col("event_type").isin(LOGIN_EVENTS)
+    alike = {
+        "timestamp": F.date_trunc("hour", "timestamp"),
+        "event_type": F.when(login, F.col("event_type")),
+        "username": F.when(login, F.col("username")),
+        "password_hash": F.when(login & (F.col("password_hash") != ""), F.lit("set")),
+        "payload": F.when(F.col("is_exploit") == 1, F.sha2(F.col("payload").cast("binary"), 256)),
+    }
+    return merge_reduced(ev.select(
+        *(alike.get(c, F.col(c)).alias(c) for c in REDUCED_KEY), F.col("payload_size").cast("long").alias("payload_size"),
+        F.lit(1).cast("long").alias("repeats"), F.to_date("timestamp").alias("event_date"),
+    ))
+
+
+def merge_reduced(reduced: DataFrame) -> DataFrame:
+    """Reduced events of several batches, again with one row for those that are alike."""
+    return reduced.groupBy(*REDUCED_KEY, "event_date").agg(
+        F.sum("payload_size").alias("payload_size"), F.sum("repeats").alias("repeats")
+    ).select(*REDUCED_KEY, "payload_size", "repeats", "event_date")
+
+
+def _rows(ev: DataFrame) -> Column:
+    """The number of events, which may be reduced."""
+    return F.sum("repeats") if "repeats" in ev.columns else F.count(F.lit(1))
+
+
+def _rows_where(ev: DataFrame, condition: Column) -> Column:
+    if "repeats" not in ev.columns:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, F.col("repeats"))), F.lit(0).cast("long"))
+
+
+def _mean_severity(ev: DataFrame) -> Column:
+    rank = severity_rank(F.col("severity")).cast("double")
+    if "repeats" not in ev.columns:
+        return F.avg(rank)
+    return F.try_divide(F.sum(rank * F.col("repeats")), F.sum(F.when(rank.isNotNull(), F.col("repeats"))))
 
 
 def events_daily(ev: DataFrame) -> DataFrame:
     return ev.groupBy(_date(), "dest_port", "country_code", "protocol", "attack_tactic").agg(
-        _rows().alias("event_count"),
+        _rows(ev).alias("event_count"),
         F.count_distinct("source_ip_anon").alias("unique_sources"),
         F.sum("payload_size").cast("long").alias("total_payload_size"),
     )
@@ -39,7 +89,7 @@ def events_hourly(ev: DataFrame) -> DataFrame:
     return ev.groupBy(
         F.date_trunc("hour", "timestamp").alias("hour"), "dest_port", "protocol", "honeypot_name"
     ).agg(
-        _rows().alias("event_count"),
+        _rows(ev).alias("event_count"),
         F.count_distinct("source_ip_anon").alias("unique_sources"),
     )
 
@@ -54,7 +104,7 @@ def attacker_daily_states(ev: DataFrame) -> DataFrame:
     seen on several days counts once. A set holds at most 65,536 ports.
     """
     return ev.groupBy(_date(), *ATTACKER_KEY).agg(
-        _rows().alias("attack_count"),
+        _rows(ev).alias("attack_count"),
         F.collect_set("dest_port").alias("ports_state"),
         F.collect_set("attack_technique").alias("techniques_state"),
     )
@@ -96,25 +146,25 @@ def merge_attacker_states(states: DataFrame) -> DataFrame:
 def mitre_coverage(ev: DataFrame) -> DataFrame:
     rows = ev.where(F.col("attack_technique") != "")
     return rows.groupBy(_date(), "attack_tactic", "attack_technique").agg(
-        _rows().alias("occurrence_count"),
+        _rows(ev).alias("occurrence_count"),
         F.count_distinct("source_ip_anon").alias("unique_sources"),
-        F.avg(severity_rank(F.col("severity")).cast("double")).alias("avg_severity"),
+        _mean_severity(ev).alias("avg_severity"),
     )
 
 
 def bruteforce_stats(ev: DataFrame) -> DataFrame:
     rows = ev.where(F.col("event_type").isin(LOGIN_EVENTS))
     return rows.groupBy(_date(), "dest_port", "username").agg(
-        _rows().alias("attempt_count"),
+        _rows(ev).alias("attempt_count"),
         F.count_distinct("source_ip_anon").alias("unique_sources"),
-        F.count_if(F.col("password_hash") != "").alias("password_attempts"),
+        _rows_where(ev, F.col("password_hash") != "").alias("password_attempts"),
     )
 
 
 def exploit_attempts(ev: DataFrame) -> DataFrame:
     rows = ev.where(F.col("is_exploit") == 1)
     return rows.groupBy(_date(), "attack_technique", "dest_port", "protocol").agg(
-        _rows().alias("exploit_count"),
+        _rows(ev).alias("exploit_count"),
         F.count_distinct("source_ip_anon").alias("unique_sources"),
         F.count_distinct("payload").alias("unique_payloads"),
     )
@@ -123,10 +173,10 @@ def exploit_attempts(ev: DataFrame) -> DataFrame:
 def geo_distribution(ev: DataFrame) -> DataFrame:
     rows = ev.where(F.col("country_code") != "")
     return rows.groupBy(_date(), "country_code").agg(
-        _rows().alias("attack_count"),
+        _rows(ev).alias("attack_count"),
         F.count_distinct("source_ip_anon").alias("unique_ips"),
         F.count_distinct("dest_port").alias("ports_targeted"),
-        F.avg(severity_rank(F.col("severity")).cast("double")).alias("avg_severity"),
+        _mean_severity(ev).alias("avg_severity"),
     )
 
 
@@ -172,7 +222,7 @@ def merge_source_sketches(states: DataFrame) -> DataFrame:
 
 def approx_events_daily(ev: DataFrame) -> DataFrame:
     grouped = ev.groupBy(_date(), "dest_port", "country_code", "protocol", "attack_tactic").agg(
-        _rows().alias("event_count"),
+        _rows(ev).alias("event_count"),
         F.hll_sketch_agg(_sketched("source_ip_anon"), HLL_LG_K).alias("_sketch"),
         F.sum("payload_size").cast("long").alias("total_payload_size"),
     )
@@ -186,7 +236,7 @@ def approx_events_daily(ev: DataFrame) -> DataFrame:
 def attacker_daily_sketches(ev: DataFrame) -> DataFrame:
     """Per (date, source, country, asn): row count and HLL sketches of ports and techniques."""
     return ev.groupBy(_date(), *ATTACKER_KEY).agg(
-        _rows().alias("attack_count"),
+        _rows(ev).alias("attack_count"),
         F.hll_sketch_agg(F.col("dest_port").cast("long"), HLL_LG_K).alias("ports_sketch"),
         F.hll_sketch_agg(_sketched("attack_technique"), HLL_LG_K).alias("techniques_sketch"),
     )

@@ -96,14 +96,19 @@ def refresh_rollups(events: DataFrame, out_dir: str, changed: DataFrame | None =
     if changed is not None:
         dates = changed.select(F.to_date("timestamp").alias("_d")).distinct()
         ev = ev.join(F.broadcast(dates), "_d", "left_semi")  # at most one row per calendar day
-    ev = stage(ev.drop("_d"), "rollup-input")
+    write_rollups(ev.drop("_d"), out_dir)
+    return rollup_manifest(events.sparkSession, out_dir)
+
+
+def write_rollups(events: DataFrame, out_dir: str) -> None:
+    """Compute the seven rollups of ``events``, which may be reduced, and replace the dates that they have."""
+    ev = stage(events, "rollup-input")
     for name, (fn, time_col) in A.ROLLUPS.items():
         table = fn(ev)
         if name == "attacker_daily_states":
             table = A.finalize_attacker_states(table)
         table = table.withColumn("partition_date", A.partition_date(table, time_col))
         overwrite_partitions(table, f"{out_dir}/{name}", [time_col], "partition_date")
-    return rollup_manifest(events.sparkSession, out_dir)
 
 
 def rollup_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
