@@ -48,7 +48,7 @@ def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven rollups kept current from the events stream; returns their manifest."""
     run = new_run_dir(spark, "stream-rollups")
     schema = table(spark, data_dir, "attack_events").schema
-    return rollups.stream_rollups(spark, table_path(data_dir, "attack_events"), schema, run, f"{run}/_checkpoint")
+    return rollups.stream_rollups(spark, table_path(data_dir, "attack_events"), schema, run, f"{run}/_checkpoint", None)
 
 
 def stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Bytes of the Parquet files in a micro-batch that isn't limited by their number. Every batch
+# has a fixed cost, and may write the same dates again, so a backlog should take few batches.
+BATCH_BYTES = 8 * 2**30
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -24,13 +29,15 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = 1) -> DataFrame:
     """A stream of the rows of Parquet files arriving under ``path``.
 
     ``path`` is a folder that sensors add files to; a single file is also
-    accepted (its folder is watched for that name only).
+    accepted (its folder is watched for that name only). Without
+    ``max_files_per_trigger``, a micro-batch takes files up to ``BATCH_BYTES``.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option(*limit)
     if _is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)

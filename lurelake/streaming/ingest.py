@@ -57,7 +57,7 @@ def stream_ingest(
     key: str,
     out_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Ingest everything available from ``source`` (raw log rows) and return the ``rows`` sink.
 

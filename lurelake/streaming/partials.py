@@ -51,6 +51,9 @@ def in_dates(dates: list[dt.date | None]) -> Column:
     return F.col("event_date").isin([day for day in dates if day]) | (F.lit(None in dates) & F.col("event_date").isNull())
 
 
-def read_dates(spark: SparkSession, path: str, batch_id: int, schema: T.StructType, dates: list[dt.date | None]) -> DataFrame:
-    """The aggregates of ``dates`` over all batches up to ``batch_id``: a few for each group, still to be merged."""
-    return _read(spark, path, list(folders(batch_id + 1)), schema).where(in_dates(dates))
+def read_dates(spark: SparkSession, path: str, batch_id: int, schema: T.StructType, dates: list[dt.date | None],
+               merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The aggregates of ``dates`` over all batches up to ``batch_id``, one for each group."""
+    numbers = list(folders(batch_id + 1))
+    found = _read(spark, path, numbers, schema).where(in_dates(dates))
+    return found if len(numbers) == 1 else merge(found)  # those of one folder are merged already

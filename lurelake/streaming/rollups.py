@@ -30,13 +30,13 @@ def _run(events: DataFrame, out_dir: str, checkpoint: str, reduce: Callable[[Dat
         touched = batch.select(F.to_date("timestamp")).distinct().collect()  # a row per date
         if touched:
             dates = [row[0] for row in touched]
-            publish(merge(partials.read_dates(batch.sparkSession, path, batch_id, partial.schema, dates)))
+            publish(partials.read_dates(batch.sparkSession, path, batch_id, partial.schema, dates, merge))
 
     run_available(events, handle, checkpoint)
 
 
 def stream_rollups(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int | None = 1) -> DataFrame:
     """Keep the seven rollups under ``out_dir/rollups`` current; return their manifest."""
     events = stream_parquet(spark, source, schema, max_files_per_trigger)
     _run(events, out_dir, checkpoint, rollups.reduce_events, rollups.merge_reduced,
@@ -69,7 +69,7 @@ def hourly_counts(sources: DataFrame) -> DataFrame:
 
 
 def stream_hourly(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int | None = 1) -> DataFrame:
     """Live hourly counts: each batch rewrites the dates of the hours it touched. Events without a time have no hour."""
     events = stream_parquet(spark, source, schema, max_files_per_trigger).where("timestamp is not null")
     _run(events, out_dir, checkpoint, _hourly_sources, _merge_hourly_sources,
