@@ -25,7 +25,7 @@ def _ingest(spark: SparkSession, data_dir: str, kind: str, name: str) -> DataFra
     run = new_run_dir(spark, f"stream-{name}")
     return ingest.stream_ingest(
         spark, kind, table_path(data_dir, name), table(spark, data_dir, "geo_ranges"), PSEUDONYM_KEY,
-        out_dir=run, checkpoint=f"{run}/_checkpoint",
+        out_dir=run, checkpoint=f"{run}/_checkpoint", max_files_per_trigger=None,
     )
 
 
