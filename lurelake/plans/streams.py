@@ -77,7 +77,7 @@ def stream_telnet_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telnet scan notices, suppressed hourly, from the connection log as a stream."""
     table(spark, data_dir, "conn_log")  # sets the session's time zone
     run = new_run_dir(spark, "stream-scans")
-    stream = stream_parquet(spark, table_path(data_dir, "conn_log"), RAW_LOG_SCHEMA)
+    stream = stream_parquet(spark, table_path(data_dir, "conn_log"), RAW_LOG_SCHEMA, None)
     detectors.run_finalizing(spark, stream, SCANS, run, f"{run}/_checkpoint", LATENESS)
     detectors.finish(spark, run, SCANS)
     return detectors.results(spark, run)

@@ -10,6 +10,7 @@ from lurelake.sources.tables import read_table, table_path
 JOBS = {
     "stream_rollups": ["attack_events"],
     "stream_ingest_session_log": ["session_log", "geo_ranges"],
+    "stream_telnet_scans": ["conn_log"],
 }
 
 
