@@ -55,7 +55,7 @@ def stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tumbling hourly counts and distinct sources from the events stream."""
     run = new_run_dir(spark, "stream-hourly")
     schema = table(spark, data_dir, "attack_events").schema
-    return rollups.stream_hourly(spark, table_path(data_dir, "attack_events"), schema, run, f"{run}/_checkpoint")
+    return rollups.stream_hourly(spark, table_path(data_dir, "attack_events"), schema, run, f"{run}/_checkpoint", None)
 
 
 def _scan_rows(batch: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ JOBS = {
     "stream_rollups": ["attack_events"],
     "stream_ingest_session_log": ["session_log", "geo_ranges"],
     "stream_telnet_scans": ["conn_log"],
+    "stream_hourly": ["attack_events"],
 }
 
 
