@@ -100,7 +100,7 @@ def stream_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signature alerts of both packs from the traffic table as a stream."""
     run = new_run_dir(spark, "stream-detect")
     detector = signature_detector(S.PACK_A + S.PACK_B, table(spark, data_dir, "alert_suppressions"))
-    stream = stream_parquet(spark, table_path(data_dir, "traffic"), table(spark, data_dir, "traffic").schema)
+    stream = stream_parquet(spark, table_path(data_dir, "traffic"), table(spark, data_dir, "traffic").schema, None)
     detectors.run_finalizing(spark, stream, detector, run, f"{run}/_checkpoint", LATENESS)
     detectors.finish(spark, run, detector)
     return detectors.results(spark, run)

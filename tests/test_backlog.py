@@ -12,6 +12,7 @@ JOBS = {
     "stream_ingest_session_log": ["session_log", "geo_ranges"],
     "stream_telnet_scans": ["conn_log"],
     "stream_hourly": ["attack_events"],
+    "stream_detect": ["traffic", "alert_suppressions"],
 }
 
 
