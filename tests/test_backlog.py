@@ -13,6 +13,7 @@ JOBS = {
     "stream_telnet_scans": ["conn_log"],
     "stream_hourly": ["attack_events"],
     "stream_detect": ["traffic", "alert_suppressions"],
+    "stream_ingest_conn_log": ["conn_log", "geo_ranges"],
 }
 
 
