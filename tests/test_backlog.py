@@ -14,6 +14,7 @@ JOBS = {
     "stream_hourly": ["attack_events"],
     "stream_detect": ["traffic", "alert_suppressions"],
     "stream_ingest_conn_log": ["conn_log", "geo_ranges"],
+    "stream_ingest_alert_log": ["alert_log", "geo_ranges"],
 }
 
 
