@@ -30,9 +30,14 @@ LEAST_RATIO = 15.0  # log-likelihood ratio; unrelated traits reach it once in 10
 LEAST_EXCESS = 0.5
 
 
+def _digest(text: Column) -> Column:
+    """16 bytes that stand for a text of any length."""
+    return F.unhex(F.md5(text))
+
+
 def _marked(kind: str) -> Column:
-    """A list of values with their kind, so that equal strings of two kinds stay apart."""
-    return F.transform(kind, lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value")))
+    """Digests of a list of values with their kind, so that equal strings of two kinds stay apart."""
+    return F.transform(kind, lambda value: _digest(F.to_json(F.struct(F.lit(kind).alias("kind"), value.alias("value")))))
 
 
 def _likelihood_ratio(both: Column, n_a: Column, n_b: Column, total: Column) -> Column:
@@ -43,18 +48,23 @@ def _likelihood_ratio(both: Column, n_a: Column, n_b: Column, total: Column) ->
 
 
 def shared_pairs(sessions: DataFrame, least_lift: float = LEAST_LIFT) -> DataFrame:
-    """``source_ip_anon`` and ``pair`` for each pair of traits that links the source to another."""
+    """``source_ip_anon`` and ``pair`` for each pair of traits that links the source to another.
+
+    A source has many pairs, most of them its own. So sources and traits are short digests
+    until the telling pairs are known.
+    """
     traits = store(sessions.where("source_ip_anon <> ''").select(
-        "attempt_id", "source_ip_anon",
-        *(F.array_distinct(F.coalesce(t, F.array().cast("array<string>"))).alias(t) for t in TRAITS),
+        "source_ip_anon", _digest(F.col("source_ip_anon")).alias("source"),
+        *(F.array_distinct(F.coalesce(_marked(t), F.array().cast("array<binary>"))).alias(t) for t in TRAITS),
     ), "campaign-traits")
-    single = traits.select("source_ip_anon", F.explode(F.concat(*map(_marked, TRAITS))).alias("trait")).distinct()
+    single = traits.select("source", F.explode(F.concat(*TRAITS)).alias("trait")).distinct()
     spread = single.groupBy("trait").agg(F.count(F.lit(1)).alias("n"))
-    sources = traits.select("source_ip_anon").distinct().count()
+    names = traits.select("source", "source_ip_anon").distinct()
+    sources = names.count()
     found = None
     for first, second in combinations(TRAITS, 2):
-        pairs = traits.select("source_ip_anon", F.explode(_marked(first)).alias("a"), second).select(
-            "source_ip_anon", "a", F.explode(_marked(second)).alias("b")
+        pairs = traits.select("source", F.explode(first).alias("a"), second).select(
+            "source", "a", F.explode(second).alias("b")
         ).distinct()
         found = pairs if found is None else found.unionByName(pairs)
     together = found.groupBy("a", "b").agg(F.count(F.lit(1)).alias("both")).where("both > 1")
@@ -67,7 +77,7 @@ def shared_pairs(sessions: DataFrame, least_lift: float = LEAST_LIFT) -> DataFra
         .join(spread.select(F.col("trait").alias("b"), F.col("n").alias("n_b")), "b")
         .where((both >= least_lift * chance) | (certain & most)).select("a", "b")
     )
-    return found.join(telling, ["a", "b"]).select("source_ip_anon", F.sha2(F.to_json(F.struct("a", "b")), 256).alias("pair"))
+    return found.join(telling, ["a", "b"]).join(names, "source").select("source_ip_anon", F.md5(F.concat("a", "b")).alias("pair"))
 
 
 def identify_campaigns(sessions: DataFrame, least_lift: float = LEAST_LIFT) -> DataFrame:

@@ -51,6 +51,21 @@ def test_a_kit_of_a_third_of_all_sources_is_found(spark):
         assert {r.source_ip_anon for r in got} == {f"kit{k}" for k in range(members)}
 
 
+def test_long_traits_are_compared_by_short_digests(spark, monkeypatch):
+    # Made-up sessions: two sources share a very long command and a credential, six others share nothing.
+    rows = [(n, f"s{n}", [f"root:{n}"], [f"{n}" * 10_000], []) for n in range(6)]
+    rows += [(n, f"kit{n}", ["kit:secret"], ["run kit" * 10_000], []) for n in (6, 7)]
+    frame = spark.createDataFrame(
+        rows, "attempt_id long, source_ip_anon string, credentials array<string>, commands array<string>, file_hashes array<string>")
+    kept, store = [], campaigns.store
+    monkeypatch.setattr(campaigns, "store", lambda df, purpose: kept.append(store(df, purpose)) or kept[-1])
+    pairs = campaigns.shared_pairs(frame, least_lift=2.0).collect()
+    assert sorted(r.source_ip_anon for r in pairs) == ["kit6", "kit7"] and len({r.pair for r in pairs}) == 1
+    traits = kept[0].select(F.explode("commands").alias("trait"))
+    assert traits.distinct().count() == 7
+    assert traits.agg(F.max(F.octet_length("trait"))).first()[0] == 16
+
+
 def test_no_campaign_takes_most_sources(spark, sf001):
     sessions = read_table(spark, sf001, "attacker_sessions")
     sizes = campaigns.identify_campaigns(sessions).groupBy("campaign_id").count().collect()
