@@ -23,10 +23,18 @@ KINDS = ("session", "alert", "conn")
 PORT_COLUMNS = ["session", "timestamp", "log_file", "line_no", "dst_port"]
 
 
-def _normalise(kind: str, lines: DataFrame, geo: DataFrame, key: str) -> dict[str, DataFrame]:
+def _normalise(kind: str, lines: DataFrame, geo: DataFrame, key: str) -> DataFrame:
+    if kind == "session":
+        return N.normalize_sessions(logs.parse_session_log(lines), geo, key)
+    if kind == "alert":
+        return N.normalize_alerts(logs.parse_alert_log(lines), geo, key)
+    return N.normalize_connections(logs.parse_conn_log(lines), geo, key)
+
+
+def _sinks(kind: str, lines: DataFrame, rows: DataFrame, geo: DataFrame, key: str) -> dict[str, DataFrame]:
+    """What each sink gets from a batch of ``lines``, whose normalised ``rows`` are given."""
     if kind == "session":
         parsed = logs.parse_session_log(lines)
-        rows = N.normalize_sessions(parsed, geo, key)
         return {
             "rows": rows.select(*N.SESSION_COLUMNS),
             "quarantine": logs.session_log_quarantine(lines),
@@ -35,13 +43,11 @@ def _normalise(kind: str, lines: DataFrame, geo: DataFrame, key: str) -> dict[st
             "session_ports": parsed.where("dst_port is not null and session is not null").select(*PORT_COLUMNS),
         }
     if kind == "alert":
-        rows = N.normalize_alerts(logs.parse_alert_log(lines), geo, key)
         return {
             "rows": rows.select(*N.ALERT_COLUMNS),
             "quarantine": logs.alert_log_quarantine(lines),
             "events": N.conform_events(N.alerts_as_events(rows), keep=["log_file", "line_no"]),
         }
-    rows = N.normalize_connections(logs.parse_conn_log(lines), geo, key)
     return {
         "rows": rows.select(*N.CONNECTION_COLUMNS),
         "quarantine": logs.conn_log_quarantine(lines),
@@ -69,11 +75,11 @@ def stream_ingest(
     lines = stream_parquet(spark, source, RAW_LOG_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for sink, df in _normalise(kind, batch, geo, key).items():
+        rows = _normalise(kind, batch, geo, key).persist()
+        for sink, df in _sinks(kind, batch, rows, geo, key).items():
             partition = ["event_date"] if sink in ("events", "session_details") else None
             write_batch(df, f"{out_dir}/{sink}", batch_id, partition)
-        batch.unpersist()
+        rows.unpersist()
 
     run_available(lines, handle, checkpoint)
     return read_batches(spark, f"{out_dir}/rows")

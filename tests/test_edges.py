@@ -62,6 +62,11 @@ def test_only_whole_json_objects_are_read(spark):
     assert logs.session_log_quarantine(lines).count() == len(bad)
 
 
+def test_connection_lines_are_split_once(spark, sf001, capsys):
+    logs.parse_conn_log(read_table(spark, sf001, "conn_log")).explain()
+    assert capsys.readouterr().out.count("split(line") == 1
+
+
 def test_sketches_count_empty_values(spark, odd):
     events = read_table(spark, odd, "attack_events")
     exact = {tuple(r)[:3]: r for r in events.groupBy(*rollups.ATTACKER_KEY).agg(

@@ -32,6 +32,13 @@ def test_long_key_is_hashed_first(spark):
     assert got == hmac.new(key.encode(), b"10.0.0.1", hashlib.sha256).hexdigest()
 
 
+def test_ipv4_octets_of_any_length(spark):
+    texts = {"001.02.3.255": 16909311, "199.200.249.250": 3351837178, "1.2.3.4\n": 16909060, "1.2.3.4\u2028": 16909060,
+             "1.2.3.4\n\n": None, "1.2.3": None, "1.2.3.4.5": None, "300.1.1.1": None, "1.1.1.0001": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "a string").select("a", ipv4_to_long(F.col("a")).alias("v")).collect()
+    assert {r.a: r.v for r in rows} == texts
+
+
 def test_ipv4_parsing_and_home_network(spark):
     df = spark.createDataFrame([(a,) for a in ADDRESSES + ["172.20.0.10", "172.20.1.10", None]], "a string")
     got = df.select("a", ipv4_to_long(F.col("a")).alias("v"), in_network(F.col("a"), "172.20.0.0/24").alias("h")).collect()
