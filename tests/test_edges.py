@@ -67,6 +67,12 @@ def test_connection_lines_are_split_once(spark, sf001, capsys):
     assert capsys.readouterr().out.count("split(line") == 1
 
 
+def test_json_lines_are_parsed_once(spark, sf001, capsys):
+    logs.parse_alert_log(read_table(spark, sf001, "alert_log")).explain()
+    logs.parse_session_log(read_table(spark, sf001, "session_log")).explain()
+    assert capsys.readouterr().out.count("from_json(") == 2
+
+
 def test_sketches_count_empty_values(spark, odd):
     events = read_table(spark, odd, "attack_events")
     exact = {tuple(r)[:3]: r for r in events.groupBy(*rollups.ATTACKER_KEY).agg(
