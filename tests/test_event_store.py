@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from lurelake.operators.event_store import load_event_store, stored_table
 from lurelake.plans import ingest, privacy
 from lurelake.session import shared_dir
+from lurelake.sources import logs
+from lurelake.sources.tables import read_table
 
 
 def test_stored_tables_hold_all_rows_and_a_rerun_changes_nothing(spark, sf001, tmp_path):
@@ -53,3 +55,37 @@ def test_export_is_written_under_its_dates_in_time_order(spark, sf001):
     assert stored.count() == len(rows) > 0
     times = [r.timestamp for r in rows]
     assert times == sorted(times)
+
+
+def plan(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tables_share_log_lines_that_were_read_once(spark, sf001):
+    tables = ingest.event_tables(spark, sf001)
+    for name in ("events", "ssh_events", "ids_alerts", "downloaded_files"):
+        assert "from_json" not in plan(tables[name]), name
+    rows, unreadable = ingest.normalized_logs({n: read_table(spark, sf001, n) for n in ingest.LOGS}, read_table(spark, sf001, "geo_ranges"))
+    assert "from_json" not in plan(unreadable)
+    assert not {"src_ip", "orig_h", "password", "line"} & {c for some in rows for c in some.columns}
+
+
+def test_reading_a_log_once_gives_its_rows_and_its_unreadable_lines(spark, sf001):
+    both = {
+        "session_log": (logs.read_session_log, logs.parse_session_log, logs.session_log_quarantine),
+        "alert_log": (logs.read_alert_log, logs.parse_alert_log, logs.alert_log_quarantine),
+        "conn_log": (logs.read_conn_log, logs.parse_conn_log, logs.conn_log_quarantine),
+    }
+    # Broken lines made up for the test; the last has a time beyond what a timestamp holds.
+    broken = spark.createDataFrame([("f", i, line) for i, line in enumerate(
+        ["", "  ", "{", '{"eventid": "x"}', '{"timestamp": "2026-03-02T00:00:00Z"}', "a\tb", "99999999999999999\tb"]
+    )], "log_file string, line_no long, line string")
+    for name, (read, parse, quarantine) in both.items():
+        lines = read_table(spark, sf001, name).select(*broken.columns).unionByName(broken)
+        rows = read(lines)
+        for got, want in (
+            (rows.where("reason is null").drop("reason"), parse(lines)),
+            (rows.where("reason is not null").select("log_file", "line_no", "reason"), quarantine(lines).drop("line")),
+        ):
+            assert got.columns == want.columns
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
